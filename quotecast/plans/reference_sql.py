@@ -1 +1,449 @@
-ORACLES: dict[str, str] = {}
+"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state exactly.
+
+Each constant is a complete query over the input tables, registered as views
+under their own names, written independently of the Spark code: the kept
+landing by ``row_number``, month-over-month by a self join, and so on. The
+tests compare each job with its statement here. Defaults match the jobs'.
+"""
+
+# The history: one row per series and day, earliest load day first, then latest landing.
+HISTORY = """
+history AS (
+  SELECT series_id, date, buy_price, sell_price FROM (
+    SELECT series_id, date, buy_price, sell_price,
+           row_number() OVER (PARTITION BY series_id, date ORDER BY load_date, landed_at DESC) AS rn
+    FROM raw_quotes) WHERE rn = 1)"""
+
+# The recent window as of 2026-12-31: six calendar months back, no upper bound.
+RECENT = HISTORY + """,
+recent AS (SELECT * FROM history WHERE date >= (DATE '2026-12-31' - INTERVAL 6 MONTH)::DATE)"""
+
+# Usable recent rows ranked from the end (rev 1 = latest), for series with more than 14 of them.
+RANKED = RECENT + """,
+usable AS (SELECT * FROM recent WHERE buy_price IS NOT NULL AND NOT isnan(buy_price)),
+ranked AS (
+  SELECT series_id, date, buy_price,
+         row_number() OVER (PARTITION BY series_id ORDER BY date DESC) AS rev,
+         count(*) OVER (PARTITION BY series_id) AS n
+  FROM usable),
+split AS (
+  SELECT *, CASE WHEN rev <= 14 THEN 'test' ELSE 'train' END AS split,
+         CASE WHEN rev <= 14 THEN 15 - rev END AS step
+  FROM ranked WHERE n > 14)"""
+
+HISTORY_BUILD_SQL = "WITH" + HISTORY + "\nSELECT * FROM history"
+
+RECENT_WINDOW_SQL = "WITH" + RECENT + "\nSELECT * FROM recent"
+
+DAILY_CHANGE_SQL = "WITH" + RECENT + """,
+lagged AS (
+  SELECT *, lag(buy_price) OVER w AS pb, lag(sell_price) OVER w AS ps
+  FROM recent WINDOW w AS (PARTITION BY series_id ORDER BY date))
+SELECT series_id, date, buy_price, sell_price,
+  round(CASE WHEN pb IS NULL OR isnan(pb) OR pb = 0 OR buy_price IS NULL OR isnan(buy_price) THEN NULL
+             ELSE (buy_price - pb) / pb * 100 END, 2) AS buy_change_pct,
+  round(CASE WHEN ps IS NULL OR isnan(ps) OR ps = 0 OR sell_price IS NULL OR isnan(sell_price) THEN NULL
+             ELSE (sell_price - ps) / ps * 100 END, 2) AS sell_change_pct
+FROM lagged"""
+
+
+def _anomaly_sql(source: str) -> str:
+    return f""",
+cleaned AS (SELECT *, CASE WHEN isnan(buy_price) THEN NULL ELSE buy_price END AS b FROM {source}),
+stats AS (
+  SELECT *, lag(b) OVER (PARTITION BY series_id ORDER BY date) AS p,
+         avg(b) OVER (PARTITION BY series_id) AS m, stddev_samp(b) OVER (PARTITION BY series_id) AS sd
+  FROM cleaned),
+scored AS (
+  SELECT *, CASE WHEN b IS NULL OR sd IS NULL OR sd = 0 THEN NULL ELSE (b - m) / sd END AS z,
+         CASE WHEN p IS NULL OR p = 0 OR b IS NULL THEN NULL ELSE (b - p) / p END AS ret
+  FROM stats)
+SELECT series_id, date, buy_price, sell_price, round(ret, 6) AS "return", round(z, 6) AS zscore_buy,
+       CAST(CASE WHEN abs(z) > 3 THEN 1 ELSE 0 END AS INTEGER) AS anomaly_flag
+FROM scored"""
+
+
+ANOMALIES_SQL = "WITH" + RECENT + _anomaly_sql("recent")
+
+HISTORY_ANOMALIES_SQL = "WITH" + HISTORY + _anomaly_sql("history")
+
+RECENT_PRICE_STATS_SQL = "WITH" + RECENT + """,
+cleaned AS (SELECT series_id, CASE WHEN isnan(buy_price) THEN NULL ELSE buy_price END AS b FROM recent)
+SELECT series_id, count(b) AS n, avg(b) AS avg_buy, stddev_samp(b) AS std_buy FROM cleaned GROUP BY series_id"""
+
+# Monthly statistics per series and month over the history.
+MONTHLY = HISTORY + """,
+hm AS (
+  SELECT series_id, CAST(date_trunc('month', date) AS DATE) AS month,
+         CASE WHEN isnan(buy_price) THEN NULL ELSE buy_price END AS b,
+         CASE WHEN isnan(sell_price) THEN NULL ELSE sell_price END AS s
+  FROM history),
+agg AS (
+  SELECT series_id, month, avg(b) AS avg_buy_price, avg(s) AS avg_sell_price, min(b) AS min_buy_price,
+         max(b) AS max_buy_price, stddev_pop(b) AS volatility, quantile_cont(b, 0.5) AS median_buy_price,
+         quantile_cont(b, 0.25) AS q1_buy_price, quantile_cont(b, 0.75) AS q3_buy_price,
+         avg(CASE WHEN b IS NOT NULL AND s IS NOT NULL THEN s - b END) AS avg_spread
+  FROM hm GROUP BY series_id, month),
+above AS (
+  SELECT hm.series_id, hm.month, count(*) FILTER (WHERE hm.b > agg.avg_buy_price) AS above_avg_days
+  FROM hm JOIN agg USING (series_id, month) GROUP BY hm.series_id, hm.month),
+monthly AS (
+  SELECT a.series_id, a.month, a.avg_buy_price, a.avg_sell_price, a.min_buy_price, a.max_buy_price,
+         a.volatility, a.median_buy_price, a.q1_buy_price, a.q3_buy_price,
+         a.q3_buy_price - a.q1_buy_price AS iqr_buy_price,
+         CASE WHEN p.avg_buy_price IS NULL OR p.avg_buy_price = 0 THEN NULL
+              ELSE (a.avg_buy_price - p.avg_buy_price) / p.avg_buy_price END AS month_return,
+         CASE WHEN a.avg_buy_price > p.avg_buy_price THEN 'up'
+              WHEN a.avg_buy_price < p.avg_buy_price THEN 'down' ELSE 'flat' END AS trend_direction,
+         CAST(ab.above_avg_days AS BIGINT) AS above_avg_days,
+         a.max_buy_price - a.min_buy_price AS max_drawdown,
+         a.avg_spread
+  FROM agg a
+  JOIN above ab USING (series_id, month)
+  LEFT JOIN agg p ON p.series_id = a.series_id AND p.month = CAST(a.month - INTERVAL 1 MONTH AS DATE))"""
+
+_MONTHLY_COLUMNS = """series_id, month, avg_buy_price, avg_sell_price, min_buy_price, max_buy_price, volatility,
+  median_buy_price, q1_buy_price, q3_buy_price, iqr_buy_price, month_return, trend_direction, above_avg_days,
+  max_drawdown"""
+
+MONTHLY_STATS_SQL = "WITH" + MONTHLY + f"\nSELECT {_MONTHLY_COLUMNS} FROM monthly"
+
+MONTHLY_REFRESH_SQL = "WITH" + MONTHLY + f""",
+touched0 AS (SELECT DISTINCT CAST(date_trunc('month', date) AS DATE) AS month FROM raw_quotes
+             WHERE load_date >= DATE '2026-12-01'),
+touched AS (SELECT month FROM touched0 UNION SELECT CAST(month + INTERVAL 1 MONTH AS DATE) FROM touched0)
+SELECT {_MONTHLY_COLUMNS} FROM monthly WHERE month IN (SELECT month FROM touched)"""
+
+MONTHLY_BACKFILL_SQL = "WITH" + MONTHLY + f"""
+SELECT {_MONTHLY_COLUMNS} FROM monthly WHERE month BETWEEN DATE '1998-01-01' AND DATE '2026-12-01'"""
+
+MONTHLY_SPREAD_SQL = "WITH" + MONTHLY + "\nSELECT series_id, month, avg_spread FROM monthly"
+
+MONTHLY_METRIC_SERIES_SQL = "WITH" + MONTHLY + "\n" + "\nUNION ALL\n".join(
+    f"SELECT series_id, month, '{m}' AS metric, {m} AS value FROM monthly"
+    for m in ("avg_buy_price", "avg_sell_price", "avg_spread", "volatility", "max_buy_price", "min_buy_price")
+)
+
+RAW_DAY_READ_SQL = "SELECT * FROM raw_quotes WHERE load_date = DATE '2026-12-31'"
+
+RAW_QUOTE_CHECKS_SQL = """
+SELECT * FROM (
+  SELECT series_id, load_date, date, buy_price, sell_price, landed_at,
+    CASE WHEN buy_price IS NULL OR isnan(buy_price) THEN 'missing_buy'
+         WHEN sell_price IS NULL OR isnan(sell_price) THEN 'missing_sell'
+         WHEN buy_price <= 0 OR sell_price <= 0 THEN 'non_positive'
+         WHEN date > load_date THEN 'future_date' END AS reason
+  FROM raw_quotes) WHERE reason IS NOT NULL"""
+
+QUOTE_REVISIONS_SQL = "WITH" + HISTORY + """,
+per_quote AS (
+  SELECT series_id, date, count(DISTINCT (buy_price, sell_price)) AS pairs,
+         count(DISTINCT (load_date, landed_at)) AS landings,
+         min(load_date) AS first_load, max(load_date) AS last_load
+  FROM raw_quotes GROUP BY series_id, date)
+SELECT q.series_id, q.date, CAST(q.landings AS BIGINT) AS landings, q.first_load, q.last_load,
+       h.buy_price AS kept_buy, h.sell_price AS kept_sell
+FROM per_quote q JOIN history h USING (series_id, date) WHERE q.pairs > 1"""
+
+RECENT_SUMMARY_SQL = "WITH" + RECENT + """
+SELECT series_id, round_even(avg(CASE WHEN isnan(buy_price) THEN NULL ELSE buy_price END) * 100, 0) / 100
+         AS avg_buy_price,
+       count(*) AS days
+FROM recent GROUP BY series_id"""
+
+HISTORY_SUMMARY_SQL = "WITH" + HISTORY + """,
+cleaned AS (SELECT series_id, CASE WHEN isnan(buy_price) THEN NULL ELSE buy_price END AS b FROM history)
+SELECT series_id, round_even(min(b) * 100, 0) / 100 AS min_buy, round_even(max(b) * 100, 0) / 100 AS max_buy,
+       round_even(avg(b) * 100, 0) / 100 AS avg_buy, round_even(stddev_samp(b) * 100, 0) / 100 AS std_buy
+FROM cleaned GROUP BY series_id"""
+
+HISTORY_RANGE_SQL = "WITH" + HISTORY + """
+SELECT * FROM history WHERE date BETWEEN DATE '2026-01-01' AND DATE '2026-12-31'"""
+
+DATE_BOUNDS_SQL = "WITH" + HISTORY + """
+SELECT series_id, min(date) AS first_date, max(date) AS last_date, count(*) AS rows FROM history GROUP BY series_id"""
+
+# The latest issue of each series, one row per step, the greatest forecast_id winning.
+CURRENT = """
+current_fc AS (
+  SELECT series_id, step, date, forecast, version, issued_on FROM (
+    SELECT f.*, row_number() OVER (PARTITION BY series_id, step ORDER BY forecast_id DESC) AS rn
+    FROM forecast_runs f
+    WHERE issued_on = (SELECT max(issued_on) FROM forecast_runs g WHERE g.series_id = f.series_id))
+  WHERE rn = 1)"""
+
+CURRENT_FORECAST_SQL = "WITH" + CURRENT + "\nSELECT * FROM current_fc"
+
+ACTUAL_FORECAST_TIMELINE_SQL = "WITH" + RECENT + "," + CURRENT + """
+SELECT series_id, date, 'actual' AS type, buy_price FROM recent
+UNION ALL
+SELECT series_id, date, 'forecast' AS type, forecast AS buy_price FROM current_fc"""
+
+FORECAST_HEADLINE_SQL = "WITH" + RECENT + "," + CURRENT + """,
+last_actual AS (
+  SELECT series_id, CASE WHEN isnan(buy_price) THEN NULL ELSE buy_price END AS last_actual FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY date DESC) AS rn FROM recent) WHERE rn = 1),
+ends AS (
+  SELECT series_id,
+         max(CASE WHEN r_first = 1 THEN forecast END) AS first_forecast,
+         max(CASE WHEN r_last = 1 THEN forecast END) AS last_forecast
+  FROM (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY date) AS r_first,
+               row_number() OVER (PARTITION BY series_id ORDER BY date DESC) AS r_last FROM current_fc)
+  GROUP BY series_id)
+SELECT e.series_id, round_even(l.last_actual * 100, 0) / 100 AS last_actual,
+       round_even(e.first_forecast * 100, 0) / 100 AS first_forecast,
+       round_even(e.last_forecast * 100, 0) / 100 AS last_forecast
+FROM ends e LEFT JOIN last_actual l USING (series_id)"""
+
+MATCHED = HISTORY + """,
+fc AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id, issued_on, step ORDER BY forecast_id DESC) AS rn
+    FROM forecast_runs) WHERE rn = 1),
+matched AS (
+  SELECT fc.series_id, fc.issued_on, fc.step, fc.date, fc.forecast, h.buy_price AS actual,
+         CASE WHEN h.buy_price IS NULL OR isnan(h.buy_price) OR fc.forecast IS NULL OR isnan(fc.forecast)
+              THEN NULL ELSE h.buy_price - fc.forecast END AS error,
+         fc.version
+  FROM fc JOIN history h USING (series_id, date))"""
+
+FORECAST_VS_ACTUAL_SQL = "WITH" + MATCHED + "\nSELECT * FROM matched"
+
+
+def _scores(source: str, keys: str, with_n: bool) -> str:
+    n = "count(*) AS n, " if with_n else ""
+    return f""",
+e AS (SELECT *, actual - forecast AS err, avg(actual) OVER (PARTITION BY {keys}) AS mean_actual FROM {source})
+SELECT {keys}, {n}sqrt(avg(err * err)) AS rmse, avg(abs(err)) AS mae,
+       avg(CASE WHEN actual <> 0 THEN abs(err) / abs(actual) END) * 100 AS mape,
+       CASE WHEN sum((actual - mean_actual) * (actual - mean_actual)) = 0 THEN NULL
+            ELSE 1 - sum(err * err) / sum((actual - mean_actual) * (actual - mean_actual)) END AS r2
+FROM e GROUP BY {keys}"""
+
+
+FORECAST_ACCURACY_SQL = "WITH" + MATCHED + """,
+ok AS (SELECT * FROM matched WHERE error IS NOT NULL)""" + _scores("ok", "series_id, version", True)
+
+FETCH_BACKLOG_SQL = """
+WITH providers AS (SELECT DISTINCT provider FROM series_catalog WHERE provider IS NOT NULL),
+bounds AS (SELECT min(load_date) AS s, max(load_date) AS e FROM feed_payloads),
+days AS (
+  SELECT p.provider, CAST(d AS DATE) AS load_date
+  FROM providers p, bounds b,
+       unnest(generate_series(CAST(b.s AS TIMESTAMP), CAST(b.e AS TIMESTAMP), INTERVAL 1 DAY)) AS t(d)),
+att AS (
+  SELECT provider, load_date, count(*) AS attempts, max(CASE WHEN status = 200 THEN 1 ELSE 0 END) AS ok
+  FROM feed_payloads GROUP BY provider, load_date),
+last AS (
+  SELECT provider, load_date, status AS last_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY provider, load_date ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM feed_payloads) WHERE rn = 1)
+SELECT d.provider, d.load_date, CAST(coalesce(a.attempts, 0) AS BIGINT) AS attempts,
+       CAST(l.last_status AS INTEGER) AS last_status
+FROM days d LEFT JOIN att a USING (provider, load_date) LEFT JOIN last l USING (provider, load_date)
+WHERE coalesce(a.ok, 0) = 0"""
+
+SCORED_RUNS = """
+scored AS (SELECT * FROM model_runs WHERE rmse IS NOT NULL AND NOT isnan(rmse))"""
+
+BATCH_WINNER_SQL = "WITH" + SCORED_RUNS + """
+SELECT series_id, batch_id, run_id, model, rmse FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id, batch_id ORDER BY rmse, model_order, run_id) AS rn
+  FROM scored) WHERE rn = 1"""
+
+BEST = SCORED_RUNS + """,
+best AS (
+  SELECT series_id, run_id, batch_id, model, rmse FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY rmse, batch_id DESC, run_id) AS rn
+    FROM scored) WHERE rn = 1)"""
+
+BEST_RUN_SQL = "WITH" + BEST + "\nSELECT * FROM best"
+
+TRAINING_GATE_SQL = """
+SELECT run_id, series_id, batch_id, rmse,
+       coalesce(rmse IS NOT NULL AND NOT isnan(rmse) AND rmse <= 500, false) AS passed
+FROM model_runs"""
+
+REGISTER_WINNERS_SQL = "WITH" + SCORED_RUNS + """,
+winners AS (
+  SELECT series_id, run_id, rmse FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id, batch_id ORDER BY rmse, model_order, run_id) AS rn
+    FROM scored WHERE batch_id = (SELECT max(batch_id) FROM model_runs)) WHERE rn = 1),
+maxv AS (SELECT name, max(version) AS mv FROM model_versions GROUP BY name)
+SELECT 'forecast/' || w.series_id AS name, CAST(coalesce(m.mv, 0) + 1 AS INTEGER) AS version, w.run_id,
+       'Production' AS stage, w.series_id
+FROM winners w LEFT JOIN maxv m ON m.name = 'forecast/' || w.series_id
+WHERE w.rmse <= 500"""
+
+LIVE = """
+live AS (
+  SELECT name, series_id, version, run_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY version DESC) AS rn
+    FROM model_versions WHERE stage = 'Production') WHERE rn = 1),
+lookup AS (
+  SELECT l.name, l.series_id, l.version, l.run_id, r.model, r.rmse, r.params
+  FROM live l LEFT JOIN model_runs r USING (run_id))"""
+
+PRODUCTION_LOOKUP_SQL = "WITH" + LIVE + "\nSELECT * FROM lookup"
+
+REGISTRY_CHECKS_SQL = """
+WITH live_count AS (
+  SELECT name, count(*) AS n FROM model_versions WHERE stage = 'Production' GROUP BY name)
+SELECT v.name, v.version, v.run_id, v.stage, 'several_production' AS problem
+FROM model_versions v JOIN live_count c USING (name) WHERE v.stage = 'Production' AND c.n > 1
+UNION ALL
+SELECT v.name, v.version, v.run_id, v.stage, 'missing_run' AS problem
+FROM model_versions v WHERE v.run_id NOT IN (SELECT run_id FROM model_runs WHERE run_id IS NOT NULL)"""
+
+PROMOTION_SQL = "WITH" + BEST + """,
+cand AS (SELECT * FROM best WHERE rmse <= 600),
+maxv AS (SELECT name, max(version) AS mv FROM model_versions GROUP BY name),
+inc AS (
+  SELECT name, run_id AS inc_run FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY version DESC) AS rn
+    FROM model_versions WHERE stage = 'Production') WHERE rn = 1),
+decided AS (
+  SELECT 'forecast/' || c.series_id AS name, CAST(coalesce(m.mv, 0) + 1 AS INTEGER) AS version,
+         c.run_id, c.series_id,
+         (i.inc_run IS NULL OR r.rmse IS NULL OR isnan(r.rmse) OR c.rmse < r.rmse) AS promote
+  FROM cand c
+  LEFT JOIN maxv m ON m.name = 'forecast/' || c.series_id
+  LEFT JOIN inc i ON i.name = 'forecast/' || c.series_id
+  LEFT JOIN model_runs r ON r.run_id = i.inc_run)
+SELECT name, version, run_id, series_id, CASE WHEN promote THEN 'Production' ELSE 'Archived' END AS stage
+FROM decided
+UNION ALL
+SELECT DISTINCT v.name, v.version, v.run_id, v.series_id, 'Archived' AS stage
+FROM model_versions v JOIN decided d ON d.name = v.name AND d.promote
+WHERE v.stage = 'Production'"""
+
+MODEL_ROLLBACK_SQL = """
+WITH live AS (SELECT name, max(version) AS lv FROM model_versions WHERE stage = 'Production' GROUP BY name),
+target AS (
+  SELECT v.name, max(v.version) AS version FROM model_versions v JOIN live l USING (name)
+  WHERE v.stage = 'Archived' AND v.version < l.lv GROUP BY v.name),
+valid AS (
+  SELECT DISTINCT v.name, v.version, v.run_id FROM model_versions v JOIN target t USING (name, version)
+  WHERE v.stage <> 'Production')
+SELECT name, version, run_id, 'Production' AS stage FROM valid
+UNION ALL
+SELECT DISTINCT v.name, v.version, v.run_id, 'Archived' AS stage FROM model_versions v
+WHERE v.stage = 'Production' AND v.name IN (SELECT name FROM valid)"""
+
+SERVE_MOVING_AVERAGE_SQL = "WITH" + HISTORY + "," + LIVE + """,
+served AS (SELECT series_id, version, floor(params[1]) AS w FROM lookup
+           WHERE model = 'moving_average' AND params[1] >= 1),
+usable AS (
+  SELECT h.series_id, h.date, h.buy_price,
+         row_number() OVER (PARTITION BY h.series_id ORDER BY h.date DESC) AS rn
+  FROM history h WHERE h.buy_price IS NOT NULL AND NOT isnan(h.buy_price)
+    AND h.series_id IN (SELECT series_id FROM served)),
+level AS (
+  SELECT u.series_id, avg(u.buy_price) FILTER (WHERE u.rn <= s.w) AS forecast, max(u.date) AS last_date,
+         s.version
+  FROM usable u JOIN served s USING (series_id) GROUP BY u.series_id, s.version)
+SELECT series_id, CAST(k.step AS INTEGER) AS step, CAST(last_date + CAST(k.step AS INTEGER) AS DATE) AS date,
+       forecast, CAST(version AS INTEGER) AS version
+FROM level, range(1, 15) AS k(step)"""
+
+HOLDOUT_SPLIT_SQL = "WITH" + RANKED + """
+SELECT series_id, date, buy_price, split, CAST(step AS INTEGER) AS step FROM split"""
+
+LAG_FEATURES_SQL = "WITH" + RANKED + """,
+f AS (
+  SELECT series_id, date, buy_price,
+         lag(buy_price, 1) OVER w AS lag1, lag(buy_price, 7) OVER w AS lag7,
+         CASE WHEN count(buy_price) OVER w7 = 7 THEN avg(buy_price) OVER w7 END AS rolling_mean7, split
+  FROM split
+  WINDOW w AS (PARTITION BY series_id ORDER BY date),
+         w7 AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT * FROM f WHERE lag1 IS NOT NULL AND lag7 IS NOT NULL AND rolling_mean7 IS NOT NULL"""
+
+LAG_MATRIX_SQL = "WITH" + RECENT + """,
+usable AS (SELECT * FROM recent WHERE buy_price IS NOT NULL AND NOT isnan(buy_price)),
+m AS (
+  SELECT series_id, date, buy_price AS y, """ + ", ".join(
+    f"lag(buy_price, {i}) OVER w AS lag_{i}" for i in range(1, 13)
+) + """
+  FROM usable WINDOW w AS (PARTITION BY series_id ORDER BY date))
+SELECT * FROM m WHERE lag_12 IS NOT NULL"""
+
+FUTURE_DATES_SQL = "WITH" + HISTORY + """,
+last AS (SELECT series_id, max(date) AS last_date FROM history GROUP BY series_id)
+SELECT series_id, CAST(k.step AS INTEGER) AS step, CAST(last_date + CAST(k.step AS INTEGER) AS DATE) AS date
+FROM last, range(1, 15) AS k(step)"""
+
+LAST_K_QUOTES_SQL = "WITH" + HISTORY + """
+SELECT series_id, date, CAST(rank AS INTEGER) AS rank, buy_price, sell_price FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY date DESC) AS rank FROM history)
+WHERE rank <= 7"""
+
+MOVING_AVERAGE = RANKED + """,
+ma AS (
+  SELECT series_id, avg(buy_price) AS forecast FROM split WHERE rev BETWEEN 15 AND 21 GROUP BY series_id),
+ma_holdout AS (
+  SELECT s.series_id, CAST(s.step AS INTEGER) AS step, s.date, s.buy_price AS actual, ma.forecast
+  FROM split s JOIN ma USING (series_id) WHERE s.split = 'test')"""
+
+MOVING_AVERAGE_HOLDOUT_SQL = "WITH" + MOVING_AVERAGE + "\nSELECT * FROM ma_holdout"
+
+MOVING_AVERAGE_SCORES_SQL = "WITH" + MOVING_AVERAGE + _scores("ma_holdout", "series_id", False)
+
+SEASONAL_DIFFERENCE_HOLDOUT_SQL = "WITH" + RANKED + """,
+t AS (SELECT * FROM split WHERE n >= 22),
+tail AS (SELECT series_id, rev, buy_price FROM t WHERE rev BETWEEN 15 AND 22),
+test AS (SELECT series_id, date, buy_price AS actual, CAST(15 - rev AS INTEGER) AS step,
+                CAST(ceil((15 - rev) / 7.0) AS BIGINT) AS k FROM t WHERE rev <= 14)
+SELECT test.series_id, test.step, test.date, test.actual,
+       base.buy_price + test.k * (last.buy_price - back.buy_price) AS forecast
+FROM test
+JOIN tail base ON base.series_id = test.series_id AND base.rev = 15 + 7 * test.k - test.step
+JOIN tail last ON last.series_id = test.series_id AND last.rev = 15
+JOIN tail back ON back.series_id = test.series_id AND back.rev = 22"""
+
+ORACLES: dict[str, str] = {
+    "history_build": HISTORY_BUILD_SQL,
+    "history_catch_up": HISTORY_BUILD_SQL,
+    "history_stream_catch_up": HISTORY_BUILD_SQL,
+    "recent_window": RECENT_WINDOW_SQL,
+    "daily_change": DAILY_CHANGE_SQL,
+    "anomalies": ANOMALIES_SQL,
+    "history_anomalies": HISTORY_ANOMALIES_SQL,
+    "recent_price_stats": RECENT_PRICE_STATS_SQL,
+    "monthly_stats": MONTHLY_STATS_SQL,
+    "stream_monthly_mart": MONTHLY_STATS_SQL,
+    "monthly_refresh": MONTHLY_REFRESH_SQL,
+    "monthly_backfill": MONTHLY_BACKFILL_SQL,
+    "monthly_spread": MONTHLY_SPREAD_SQL,
+    "monthly_metric_series": MONTHLY_METRIC_SERIES_SQL,
+    "raw_day_read": RAW_DAY_READ_SQL,
+    "raw_quote_checks": RAW_QUOTE_CHECKS_SQL,
+    "quote_revisions": QUOTE_REVISIONS_SQL,
+    "recent_summary": RECENT_SUMMARY_SQL,
+    "history_summary": HISTORY_SUMMARY_SQL,
+    "history_range": HISTORY_RANGE_SQL,
+    "date_bounds": DATE_BOUNDS_SQL,
+    "current_forecast": CURRENT_FORECAST_SQL,
+    "actual_forecast_timeline": ACTUAL_FORECAST_TIMELINE_SQL,
+    "forecast_headline": FORECAST_HEADLINE_SQL,
+    "forecast_vs_actual": FORECAST_VS_ACTUAL_SQL,
+    "forecast_accuracy": FORECAST_ACCURACY_SQL,
+    "fetch_backlog": FETCH_BACKLOG_SQL,
+    "batch_winner": BATCH_WINNER_SQL,
+    "best_run": BEST_RUN_SQL,
+    "training_gate": TRAINING_GATE_SQL,
+    "register_winners": REGISTER_WINNERS_SQL,
+    "production_lookup": PRODUCTION_LOOKUP_SQL,
+    "registry_checks": REGISTRY_CHECKS_SQL,
+    "promotion": PROMOTION_SQL,
+    "model_rollback": MODEL_ROLLBACK_SQL,
+    "serve_moving_average": SERVE_MOVING_AVERAGE_SQL,
+    "holdout_split": HOLDOUT_SPLIT_SQL,
+    "lag_features": LAG_FEATURES_SQL,
+    "lag_matrix": LAG_MATRIX_SQL,
+    "future_dates": FUTURE_DATES_SQL,
+    "last_k_quotes": LAST_K_QUOTES_SQL,
+    "moving_average_holdout": MOVING_AVERAGE_HOLDOUT_SQL,
+    "moving_average_scores": MOVING_AVERAGE_SCORES_SQL,
+    "seasonal_difference_holdout": SEASONAL_DIFFERENCE_HOLDOUT_SQL,
+}
