@@ -65,7 +65,7 @@ def recent_price_stats(spark: SparkSession, root: str, as_of: str | dt.date = DE
 
 
 def _write_monthly(monthly: DataFrame, path: str) -> None:
-    tables.replace_partitions(monthly.repartition("month"), path, ["month"], sort_by=["series_id"])
+    tables.replace_partitions(monthly, path, ["month"], sort_by=["series_id"])
 
 
 def read_monthly(spark: SparkSession, path: str) -> DataFrame:

@@ -43,9 +43,23 @@ def read_raw_day(raw: DataFrame, day: str | dt.date) -> DataFrame:
     return raw.where(F.col("load_date") == F.lit(str(day)).cast("date"))
 
 
+def spread_partitions(df: DataFrame, partition_by: list[str], parallelism: int | None = None) -> DataFrame:
+    """Hash rows on the partition columns over ``parallelism`` tasks (default: the cluster's cores).
+
+    Each partition value then lands in exactly one task, so a write makes one
+    file per partition and all tasks write at once. Without it a small
+    shuffle may be coalesced into a single task that writes every partition
+    in turn.
+    """
+    n = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *partition_by)
+
+
 def overwrite(df: DataFrame, path: str, *, sort_by: list[str] | None = None,
               partition_by: list[str] | None = None, compression: str = "snappy") -> None:
     """Replace the table at ``path`` in full (truncate and insert)."""
+    if partition_by:
+        df = spread_partitions(df, partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite").option("compression", compression)
@@ -57,6 +71,7 @@ def overwrite(df: DataFrame, path: str, *, sort_by: list[str] | None = None,
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], *,
                        sort_by: list[str] | None = None, compression: str = "snappy") -> None:
     """Replace only the partitions that ``df`` has rows for; others stay untouched."""
+    df = spread_partitions(df, partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     (df.write.mode("overwrite")
@@ -69,6 +84,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], *,
 def append(df: DataFrame, path: str, *, partition_by: list[str] | None = None,
            sort_by: list[str] | None = None) -> None:
     """Append rows to the table at ``path``, creating it when absent."""
+    if partition_by:
+        df = spread_partitions(df, partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("append")
