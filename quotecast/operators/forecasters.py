@@ -87,6 +87,18 @@ def _sarima_group(pdf: pd.DataFrame, horizon: int, min_train: int) -> pd.DataFra
     })
 
 
+def spread_series(rows: DataFrame, tasks_per_core: int = 4) -> DataFrame:
+    """Hash the series over a fixed number of tasks before per-series Python work.
+
+    The rows are few bytes but each series costs a model fit, so the
+    adaptive coalescing of small shuffles, which packs them into a handful of
+    tasks, is bypassed with an explicit partition count. The grouping that
+    follows reuses this partitioning.
+    """
+    n = rows.sparkSession.sparkContext.defaultParallelism * tasks_per_core
+    return rows.repartition(n, "series_id")
+
+
 def sarima_holdout(ranked: DataFrame, horizon: int = HORIZON, min_train: int = sarima.MIN_TRAIN) -> DataFrame:
     """Fit the seasonal ARIMA per series on its training prices and forecast the test rows.
 
@@ -95,6 +107,6 @@ def sarima_holdout(ranked: DataFrame, horizon: int = HORIZON, min_train: int = s
     """
     ship_package(ranked.sparkSession)
     rows = ranked.where(F.col("n") >= horizon + min_train).select("series_id", "date", "buy_price", "rev")
-    return rows.groupBy("series_id").applyInPandas(
+    return spread_series(rows).groupBy("series_id").applyInPandas(
         lambda pdf: _sarima_group(pdf, horizon, min_train), schema=SARIMA_SCHEMA
     )

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from quotecast.functions import is_usable, retention_cutoff
 from quotecast.operators import boosted_trees, registry, sarima
 from quotecast.operators.features import HORIZON
+from quotecast.operators.forecasters import spread_series
 from quotecast.operators.metrics import score
 from quotecast.session import ship_package
 
@@ -144,7 +145,7 @@ def serve_sarima(versions: DataFrame, runs: DataFrame, history: DataFrame, horiz
     rows = recent_usable(history, live, months).join(live, "series_id").select(
         "series_id", "date", "buy_price", "version", "params"
     )
-    return rows.groupBy("series_id").applyInPandas(
+    return spread_series(rows).groupBy("series_id").applyInPandas(
         lambda pdf: _sarima_serve_group(pdf, horizon), schema=FORECAST_SCHEMA
     )
 

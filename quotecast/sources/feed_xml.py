@@ -63,6 +63,19 @@ def _number(c: Column) -> Column:
     return F.translate(_trim(c), ",", ".").try_cast("double")
 
 
+def spread_documents(payloads: DataFrame) -> DataFrame:
+    """Spread documents over all cores when the scan yields fewer splits than that.
+
+    Parsing costs far more per row than reading, so a table stored as one
+    unsplittable file would otherwise be parsed by a single task. Inputs
+    that already arrive in many splits are left as they are (no shuffle).
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
+
+
 def parse_fetches(payloads: DataFrame, codes: Sequence[str] = DEFAULT_CODES) -> DataFrame:
     """One row per status-200 fetch with ``records`` (kept quote rows) and ``reason`` (null when readable).
 
@@ -72,7 +85,7 @@ def parse_fetches(payloads: DataFrame, codes: Sequence[str] = DEFAULT_CODES) ->
     """
     code_arr = F.array(*[F.lit(str(c)) for c in codes])
     text = decode_payload(F.col("payload"))
-    parsed = payloads.where(F.col("status") == 200).select(
+    parsed = spread_documents(payloads.where(F.col("status") == 200)).select(
         "fetch_id", "provider", "load_date", "fetched_at",
         text.alias("_text"),
     ).withColumn("_x", F.when(F.col("_text").isNotNull(), F.from_xml("_text", RECORD_SCHEMA, XML_OPTIONS)))
