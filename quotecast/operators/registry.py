@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotecast.functions import is_usable
@@ -177,10 +177,9 @@ def apply_stage_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
 
 def registry_checks(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """Registry rows with several live versions of their name, or a run that is not tracked."""
-    g = Window.partitionBy("name")
-    n_live = F.sum(F.when(F.col("stage") == PRODUCTION, 1).otherwise(0)).over(g)
-    several = (versions.withColumn("_live", n_live)
-               .where((F.col("stage") == PRODUCTION) & (F.col("_live") > 1))
+    live = production_versions(versions)
+    crowded = live.groupBy("name").agg(F.count(F.lit(1)).alias("_live")).where(F.col("_live") > 1)
+    several = (live.join(crowded, "name", "left_semi")
                .select("name", "version", "run_id", "stage", F.lit("several_production").alias("problem")))
     missing = (versions.join(runs.select("run_id"), "run_id", "left_anti")
                .select("name", "version", "run_id", "stage", F.lit("missing_run").alias("problem")))

@@ -40,15 +40,15 @@ def dedup_forecasts(forecast_runs: DataFrame) -> DataFrame:
 
 
 def current_forecast(forecast_runs: DataFrame) -> DataFrame:
-    """Each series' latest issue, one row per step (greatest ``forecast_id`` wins within the issue)."""
+    """Each series' latest issue, one row per step (greatest ``forecast_id`` wins within the issue).
+
+    Rewrites collapse first in a map-side aggregate, so the per-series window
+    that finds the latest issue sees at most one row per issue and step.
+    """
     g = Window.partitionBy("series_id")
-    latest = forecast_runs.withColumn("_latest", F.max("issued_on").over(g)).where(
-        F.col("issued_on") == F.col("_latest")
-    )
-    keep = F.max_by(F.struct("date", "forecast", "version", "issued_on"), "forecast_id").alias("k")
-    return latest.groupBy("series_id", "step").agg(keep).select(
-        "series_id", "step", "k.date", "k.forecast", "k.version", "k.issued_on"
-    )
+    issues = dedup_forecasts(forecast_runs)
+    latest = issues.withColumn("_latest", F.max("issued_on").over(g)).where(F.col("issued_on") == F.col("_latest"))
+    return latest.select("series_id", "step", "date", "forecast", "version", "issued_on")
 
 
 def forecast_vs_actual(forecast_runs: DataFrame, history: DataFrame) -> DataFrame:
