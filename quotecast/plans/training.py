@@ -92,14 +92,16 @@ def compare(runs_forecasts: DataFrame) -> DataFrame:
             .join(params, ["series_id", "model"]))
 
 
-def model_comparison(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return compare(holdout_runs(_ranked(spark, root, as_of))).select(
+def model_comparison(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF,
+                     tree_params: boosted_trees.TreeParams = boosted_trees.TreeParams()) -> DataFrame:
+    return compare(holdout_runs(_ranked(spark, root, as_of), tree_params)).select(
         "series_id", "model", "model_order", "rmse", "mae", "best"
     )
 
 
 def weekly_training(spark: SparkSession, root: str, batch_id: int = 2026122709, limit: float = 500.0,
-                    as_of: str | dt.date = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+                    as_of: str | dt.date = DEFAULT_AS_OF, out: str | None = None,
+                    tree_params: boosted_trees.TreeParams = boosted_trees.TreeParams()) -> DataFrame:
     """Fit all three forecasters per series, log the runs, save the models and register winners.
 
     Writes ``runs`` (appended), ``artifacts`` (the tree model, saved with
@@ -108,7 +110,7 @@ def weekly_training(spark: SparkSession, root: str, batch_id: int = 2026122709,
     """
     base = out_dir(spark, out, "training")
     ranked = _ranked(spark, root, as_of)
-    tp = boosted_trees.TreeParams()
+    tp = tree_params
     forecasts, tree_model = holdout_runs_and_model(ranked, tp)
     compared = compare(forecasts)
     tree_path = f"{base}/artifacts/boosted_trees-{int(batch_id)}"
