@@ -23,4 +23,5 @@ def month_start(c: Column | str) -> Column:
 
 def retention_cutoff(as_of: str | dt.date | Column, months: int = 6) -> Column:
     """``as_of`` minus ``months`` calendar months; a missing day becomes the month's last day."""
-    return F.add_months(as_of_date := as_date(as_of), -months) if months else as_of_date
+    base = as_date(as_of)
+    return F.add_months(base, -months) if months else base

@@ -108,7 +108,8 @@ def promotion(runs: DataFrame, versions: DataFrame, limit: float = 600.0) -> Dat
     case every earlier Production version of the name is archived. Otherwise
     the new version is archived. Returns the new versions and changed rows.
     """
-    cand = best_run(runs).where(passes_gate("rmse", limit)).select("series_id", "run_id", F.col("rmse").alias("cand_rmse"))
+    cand = best_run(runs).where(passes_gate("rmse", limit)).select(
+        "series_id", "run_id", F.col("rmse").alias("cand_rmse"))
     cand = next_versions(cand, versions)
     incumbent = production_versions(versions).groupBy("name").agg(
         F.max_by("run_id", "version").alias("inc_run")

@@ -3,7 +3,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from quotecast.functions import pct_change, round_half_away, round_half_even
 
