@@ -71,7 +71,7 @@ RECENT_PRICE_STATS_SQL = "WITH" + RECENT + """,
 cleaned AS (SELECT series_id, CASE WHEN isnan(buy_price) THEN NULL ELSE buy_price END AS b FROM recent)
 SELECT series_id, count(b) AS n, avg(b) AS avg_buy, stddev_samp(b) AS std_buy FROM cleaned GROUP BY series_id"""
 
-# Monthly statistics per series and month over the history.
+# Monthly statistics per series and month over the history; comparisons with a mean use exact decimals.
 MONTHLY = HISTORY + """,
 hm AS (
   SELECT series_id, CAST(date_trunc('month', date) AS DATE) AS month,
@@ -82,19 +82,23 @@ agg AS (
   SELECT series_id, month, avg(b) AS avg_buy_price, avg(s) AS avg_sell_price, min(b) AS min_buy_price,
          max(b) AS max_buy_price, stddev_pop(b) AS volatility, quantile_cont(b, 0.5) AS median_buy_price,
          quantile_cont(b, 0.25) AS q1_buy_price, quantile_cont(b, 0.75) AS q3_buy_price,
-         avg(CASE WHEN b IS NOT NULL AND s IS NOT NULL THEN s - b END) AS avg_spread
+         avg(CASE WHEN b IS NOT NULL AND s IS NOT NULL THEN s - b END) AS avg_spread,
+         sum(CAST(b AS DECIMAL(18, 6))) AS dsum, count(b) AS n
   FROM hm GROUP BY series_id, month),
 above AS (
-  SELECT hm.series_id, hm.month, count(*) FILTER (WHERE hm.b > agg.avg_buy_price) AS above_avg_days
+  SELECT hm.series_id, hm.month,
+         count(*) FILTER (WHERE CAST(hm.b AS DECIMAL(18, 6)) * agg.n > agg.dsum) AS above_avg_days
   FROM hm JOIN agg USING (series_id, month) GROUP BY hm.series_id, hm.month),
 monthly AS (
   SELECT a.series_id, a.month, a.avg_buy_price, a.avg_sell_price, a.min_buy_price, a.max_buy_price,
          a.volatility, a.median_buy_price, a.q1_buy_price, a.q3_buy_price,
          a.q3_buy_price - a.q1_buy_price AS iqr_buy_price,
          CASE WHEN p.avg_buy_price IS NULL OR p.avg_buy_price = 0 THEN NULL
+              WHEN a.dsum * p.n = p.dsum * a.n THEN 0.0
               ELSE (a.avg_buy_price - p.avg_buy_price) / p.avg_buy_price END AS month_return,
-         CASE WHEN a.avg_buy_price > p.avg_buy_price THEN 'up'
-              WHEN a.avg_buy_price < p.avg_buy_price THEN 'down' ELSE 'flat' END AS trend_direction,
+         CASE WHEN a.n > 0 AND p.n > 0 AND a.dsum * p.n > p.dsum * a.n THEN 'up'
+              WHEN a.n > 0 AND p.n > 0 AND a.dsum * p.n < p.dsum * a.n THEN 'down' ELSE 'flat' END
+              AS trend_direction,
          CAST(ab.above_avg_days AS BIGINT) AS above_avg_days,
          a.max_buy_price - a.min_buy_price AS max_drawdown,
          a.avg_spread
