@@ -1,10 +1,10 @@
 """Column expressions shared by the operators (all JVM-side, no Python UDFs)."""
 
 from quotecast.functions.rounding import round_half_away, round_half_even
-from quotecast.functions.prices import clean_price, guarded_change, is_usable, pct_change
+from quotecast.functions.prices import clean_price, exact_mean, guarded_change, is_usable, pct_change
 from quotecast.functions.dates import month_start, retention_cutoff
 
 __all__ = [
-    "round_half_away", "round_half_even", "clean_price", "guarded_change", "is_usable",
+    "round_half_away", "round_half_even", "clean_price", "exact_mean", "guarded_change", "is_usable",
     "pct_change", "month_start", "retention_cutoff",
 ]

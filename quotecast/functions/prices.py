@@ -32,3 +32,19 @@ def guarded_change(x: Column | str, p: Column | str) -> Column:
 def pct_change(x: Column | str, p: Column | str) -> Column:
     """``(x - p) / p * 100`` with the guards of :func:`guarded_change`."""
     return guarded_change(x, p) * F.lit(100.0)
+
+
+EXACT_PRICE = "decimal(18,6)"
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Aggregate: the mean of the non-null values as an exact decimal sum divided in double.
+
+    The result does not depend on the order in which partial sums are merged,
+    so a mean that lands on a rounding tie rounds the same way on every run.
+    When a value does not fit six decimals exactly, the plain average is used.
+    """
+    x = _c(c)
+    dec = x.try_cast(EXACT_PRICE)
+    lossless = F.count_if(dec.cast("double") == x) == F.count(x)
+    return F.when(lossless, F.sum(dec).cast("double") / F.count(x)).otherwise(F.avg(x))

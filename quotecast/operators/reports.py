@@ -1,7 +1,9 @@
 """Dashboard datasets: headlines, ranges, bounds, timelines and percentiles.
 
 Each is a lazy DataFrame, so a date filter applied by the caller still reaches
-the scan. Headline figures round as ``rint(x * 100) / 100`` (ties to even).
+the scan. Headline figures round as ``rint(x * 100) / 100`` (ties to even);
+their means come from exact sums, so a mean on a tie rounds the same way on
+every run.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.functions import clean_price, round_half_even
+from quotecast.functions import clean_price, exact_mean, round_half_even
 from quotecast.functions.dates import as_date
 
 KEYS = ("series_id",)
@@ -21,7 +23,7 @@ KEYS = ("series_id",)
 def recent_summary(recent: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Mean usable buy price to 2 places and number of quote days per series."""
     return recent.groupBy(*keys).agg(
-        round_half_even(F.avg(clean_price("buy_price")), 2).alias("avg_buy_price"),
+        round_half_even(exact_mean(clean_price("buy_price")), 2).alias("avg_buy_price"),
         F.count(F.lit(1)).alias("days"),
     )
 
@@ -32,7 +34,7 @@ def history_summary(history: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame
     return history.groupBy(*keys).agg(
         round_half_even(F.min(buy), 2).alias("min_buy"),
         round_half_even(F.max(buy), 2).alias("max_buy"),
-        round_half_even(F.avg(buy), 2).alias("avg_buy"),
+        round_half_even(exact_mean(buy), 2).alias("avg_buy"),
         round_half_even(F.stddev_samp(buy), 2).alias("std_buy"),
     )
 

@@ -14,6 +14,8 @@ history AS (
            row_number() OVER (PARTITION BY series_id, date ORDER BY load_date, landed_at DESC) AS rn
     FROM raw_quotes) WHERE rn = 1)"""
 
+# Headline means below are exact decimal sums divided in double, so ties round the same on every run.
+
 # The recent window as of 2026-12-31: six calendar months back, no upper bound.
 RECENT = HISTORY + """,
 recent AS (SELECT * FROM history WHERE date >= (DATE '2026-12-31' - INTERVAL 6 MONTH)::DATE)"""
@@ -150,7 +152,9 @@ SELECT q.series_id, q.date, CAST(q.landings AS BIGINT) AS landings, q.first_load
 FROM per_quote q JOIN history h USING (series_id, date) WHERE q.pairs > 1"""
 
 RECENT_SUMMARY_SQL = "WITH" + RECENT + """
-SELECT series_id, round_even(avg(CASE WHEN isnan(buy_price) THEN NULL ELSE buy_price END) * 100, 0) / 100
+SELECT series_id,
+       round_even(CAST(sum(CAST(CASE WHEN isnan(buy_price) THEN NULL ELSE buy_price END AS DECIMAL(18, 6)))
+                       AS DOUBLE) / count(CASE WHEN isnan(buy_price) THEN NULL ELSE buy_price END) * 100, 0) / 100
          AS avg_buy_price,
        count(*) AS days
 FROM recent GROUP BY series_id"""
@@ -158,7 +162,8 @@ FROM recent GROUP BY series_id"""
 HISTORY_SUMMARY_SQL = "WITH" + HISTORY + """,
 cleaned AS (SELECT series_id, CASE WHEN isnan(buy_price) THEN NULL ELSE buy_price END AS b FROM history)
 SELECT series_id, round_even(min(b) * 100, 0) / 100 AS min_buy, round_even(max(b) * 100, 0) / 100 AS max_buy,
-       round_even(avg(b) * 100, 0) / 100 AS avg_buy, round_even(stddev_samp(b) * 100, 0) / 100 AS std_buy
+       round_even(CAST(sum(CAST(b AS DECIMAL(18, 6))) AS DOUBLE) / count(b) * 100, 0) / 100 AS avg_buy,
+       round_even(stddev_samp(b) * 100, 0) / 100 AS std_buy
 FROM cleaned GROUP BY series_id"""
 
 HISTORY_RANGE_SQL = "WITH" + HISTORY + """
