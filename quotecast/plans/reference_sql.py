@@ -410,6 +410,25 @@ JOIN tail base ON base.series_id = test.series_id AND base.rev = 15 + 7 * test.k
 JOIN tail last ON last.series_id = test.series_id AND last.rev = 15
 JOIN tail back ON back.series_id = test.series_id AND back.rev = 22"""
 
+SERIES_COVERAGE_SQL = "WITH" + HISTORY + """,
+bounds AS (SELECT series_id, min(date) AS first_date, max(date) AS last_date, count(*) AS rows
+           FROM history GROUP BY series_id)
+SELECT c.series_id, c.provider, c.code, c.listed_on, c.delisted_on, b.first_date, b.last_date,
+       coalesce(b.rows, 0) AS rows,
+       CASE WHEN b.first_date IS NULL THEN 'no_quotes'
+            WHEN b.first_date < c.listed_on THEN 'before_listing'
+            WHEN c.delisted_on IS NOT NULL AND b.last_date >= c.delisted_on THEN 'after_delisting'
+            ELSE 'ok' END AS status
+FROM series_catalog c LEFT JOIN bounds b USING (series_id)"""
+
+DAILY_MARTS_SQL = "WITH" + MONTHLY + """,
+recent AS (SELECT * FROM history WHERE date >= (DATE '2026-12-31' - INTERVAL 6 MONTH)::DATE)
+SELECT 'history' AS "table", count(*) AS rows FROM history
+UNION ALL SELECT 'recent', count(*) FROM recent
+UNION ALL SELECT 'daily_change', count(*) FROM recent
+UNION ALL SELECT 'anomalies', count(*) FROM recent
+UNION ALL SELECT 'monthly', count(*) FROM monthly"""
+
 ORACLES: dict[str, str] = {
     "history_build": HISTORY_BUILD_SQL,
     "history_catch_up": HISTORY_BUILD_SQL,
@@ -455,4 +474,6 @@ ORACLES: dict[str, str] = {
     "moving_average_holdout": MOVING_AVERAGE_HOLDOUT_SQL,
     "moving_average_scores": MOVING_AVERAGE_SCORES_SQL,
     "seasonal_difference_holdout": SEASONAL_DIFFERENCE_HOLDOUT_SQL,
+    "series_coverage": SERIES_COVERAGE_SQL,
+    "daily_marts": DAILY_MARTS_SQL,
 }

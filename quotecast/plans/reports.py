@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotecast.operators import reports, serving
+from quotecast.operators import catalog, reports, serving
 from quotecast.plans.common import DEFAULT_AS_OF, history, recent, table
 
 
@@ -49,3 +49,11 @@ def forecast_vs_actual(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return serving.forecast_accuracy(forecast_vs_actual(spark, root))
+
+
+def instrument_labels(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.instrument_labels(table(spark, root, "instruments"))
+
+
+def series_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.series_coverage(table(spark, root, "series_catalog"), history(spark, root))

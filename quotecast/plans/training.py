@@ -54,6 +54,11 @@ def sarima_holdout(spark: SparkSession, root: str, as_of: str | dt.date = DEFAUL
     return forecasters.sarima_holdout(_ranked(spark, root, as_of)).drop("params")
 
 
+def sarima_holdout_scores(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Holdout RMSE, MAE, MAPE and R squared of the fitted seasonal ARIMA per series."""
+    return metrics.score(sarima_holdout(spark, root, as_of), ["series_id"])
+
+
 def boosted_tree_holdout(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     return boosted_trees.holdout_forecasts(_ranked(spark, root, as_of))
 
