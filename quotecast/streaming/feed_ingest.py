@@ -20,10 +20,16 @@ from quotecast.sources import feed_xml, landing, tables
 from quotecast.streaming.common import file_stream, run_batches
 
 
-def _landed_index(spark: SparkSession, index_path: str) -> DataFrame | None:
-    if not tables.exists(spark, index_path):
+def _landed_index(spark: SparkSession, index_path: str, days: list) -> DataFrame | None:
+    """Latest landed fetch per provider day, read only for the load days in ``days``.
+
+    The index is partitioned by ``load_date``, so the day list prunes the scan
+    to the partitions a batch can touch; the list holds at most one entry per
+    calendar day, however many fetches the batch carries.
+    """
+    if not days or not tables.exists(spark, index_path):
         return None
-    idx = spark.read.parquet(index_path)
+    idx = spark.read.parquet(index_path).where(F.col("load_date").isin(days))
     return idx.groupBy("provider", "load_date").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_landed"))
 
 
@@ -34,18 +40,22 @@ def ingest_batch(batch: DataFrame, landing_path: str, quarantine_path: str, inde
     try:
         rejects = fetches.where(F.col("reason").isNotNull()).select("fetch_id", "provider", "load_date", "reason")
         tables.append(rejects, quarantine_path)
-        cand = feed_xml.latest_good_fetch(fetches)
-        idx = _landed_index(spark, index_path)
+        chosen = feed_xml.latest_good_fetch(fetches).persist()
+        days = [r["load_date"] for r in chosen.select("load_date").distinct().collect()]
+        idx = _landed_index(spark, index_path, days)
+        cand = chosen
         if idx is not None:
-            cand = cand.join(idx, ["provider", "load_date"], "left").where(
+            cand = chosen.join(idx, ["provider", "load_date"], "left").where(
                 F.col("_landed").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_landed"))
             ).drop("_landed")
         winners = cand.persist()
         try:
             landing.write_landing(feed_xml.landed_rows(winners), landing_path)
-            tables.append(winners.select("provider", "load_date", "fetched_at", "fetch_id"), index_path)
+            tables.append(winners.select("provider", "load_date", "fetched_at", "fetch_id"), index_path,
+                          partition_by=["load_date"])
         finally:
             winners.unpersist()
+            chosen.unpersist()
     finally:
         fetches.unpersist()
 
