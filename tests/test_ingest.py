@@ -150,3 +150,25 @@ def test_backfill_fetches_every_requested_day_and_its_replies_parse(spark):
     assert len(rows) == 28 and len({r.fetch_id for r in rows}) == 28
     assert sum(r.status == 404 for r in rows) == 4
     assert feed_xml.parse_feed_payloads(fetched).count() == 24
+
+
+def test_landing_matches_a_brute_force_choice_of_fetches(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    pdf = pd.read_parquet(os.path.join(root, "feed_payloads.parquet"))
+    rows, rejects = _strict_parse(pdf)
+    by_fetch = {}
+    for r in rows:
+        by_fetch.setdefault(r[0], []).append(r)
+    best = {}
+    for f in pdf.itertuples():
+        if f.status != 200 or f.fetch_id in rejects or not by_fetch.get(f.fetch_id):
+            continue
+        key = (f.provider, str(f.load_date))
+        order = (f.fetched_at, f.fetch_id)
+        if key not in best or order > best[key][0]:
+            best[key] = (order, f.fetch_id)
+    expected = [(sid, ld, day, b, s) for _, fid in best.values() for (_, sid, ld, day, b, s) in by_fetch[fid]]
+    landed, _ = landing.land_rows(tables.read_table(spark, root, "feed_payloads"))
+    got = landed.select("series_id", F.col("load_date").cast("string"), F.col("date").cast("string"),
+                        "buy_price", "sell_price").collect()
+    assert diff_rows(got, expected) == []

@@ -96,3 +96,18 @@ def test_registry_checks_list_each_failing_row_per_problem(spark):
     out = sorted((c.name, c.version, c.problem) for c in registry.registry_checks(v, r).collect())
     assert out == [("forecast/s", 1, "several_production"), ("forecast/s", 2, "missing_run"),
                    ("forecast/s", 2, "several_production")]
+
+
+def test_promotion_and_rollback_leave_one_live_version_per_changed_name(spark, data_root):
+    import os
+
+    from quotecast.sources import tables as t
+    root = os.path.join(data_root, "sf0.01")
+    v = t.read_table(spark, root, "model_versions")
+    r = t.read_table(spark, root, "model_runs")
+    for changes in (registry.promotion(r, v, 600.0), registry.model_rollback(v)):
+        after = registry.apply_stage_changes(v, changes)
+        promoted = changes.where("stage = 'Production'").select("name").distinct()
+        live = (after.join(promoted, "name", "left_semi").where("stage = 'Production'")
+                .groupBy("name").count().collect())
+        assert live and all(row["count"] == 1 for row in live)
