@@ -27,7 +27,7 @@ def feed_fetch_backfill(spark: SparkSession, root: str, transport: feed_fetch.Tr
     path = out_dir(spark, out, "feed_payloads")
     providers = feed_fetch.catalog_providers(table(spark, root, "series_catalog"))
     fetched = feed_fetch.fetch_feeds(feed_fetch.provider_days(providers, start, end), transport)
-    tables.append(feed_fetch.with_fetch_ids(fetched), path, partition_by=["load_date"])
+    tables.append(feed_fetch.with_fetch_ids(fetched), path, partition_by=["load_date"], spread=True)
     return tables.read_parquet(spark, path).select(*[f.name for f in schemas.FEED_PAYLOADS.fields])
 
 

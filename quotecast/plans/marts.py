@@ -65,7 +65,8 @@ def recent_price_stats(spark: SparkSession, root: str, as_of: str | dt.date = DE
 
 
 def _write_monthly(monthly: DataFrame, path: str) -> None:
-    tables.replace_partitions(monthly, path, ["month"], sort_by=["series_id"])
+    # one file per month: a month of the mart holds one row per series
+    tables.replace_partitions(monthly, path, ["month"], sort_by=["series_id"], spread=True)
 
 
 def read_monthly(spark: SparkSession, path: str) -> DataFrame:

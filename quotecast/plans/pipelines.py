@@ -32,7 +32,8 @@ def daily_marts(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_A
     recent = tables.read_parquet(spark, f"{base}/recent", schemas.HISTORY)
     tables.overwrite(marts.daily_change(recent), f"{base}/daily_change")
     tables.overwrite(marts.anomalies(recent), f"{base}/anomalies")
-    tables.replace_partitions(marts.monthly_stats(hist), f"{base}/monthly", ["month"], sort_by=["series_id"])
+    tables.replace_partitions(marts.monthly_stats(hist), f"{base}/monthly", ["month"], sort_by=["series_id"],
+                              spread=True)
     counts = [
         spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "rows")

@@ -21,7 +21,8 @@ def land_rows(feed_payloads: DataFrame, codes: Sequence[str] = feed_xml.DEFAULT_
 
 def write_landing(rows: DataFrame, root: str) -> None:
     """Replace the landed provider days present in ``rows``; days without rows get no partition."""
-    tables.replace_partitions(rows, root, PARTITIONS, sort_by=["series_id", "date"], compression="gzip")
+    tables.replace_partitions(rows, root, PARTITIONS, sort_by=["series_id", "date"], compression="gzip",
+                              spread=True)
 
 
 def land_raw_quotes(feed_payloads: DataFrame, landing_root: str, quarantine_root: str,
@@ -29,4 +30,4 @@ def land_raw_quotes(feed_payloads: DataFrame, landing_root: str, quarantine_root
     """Parse each provider's fetched documents and land the chosen fetch's rows per requested day."""
     rows, rejects = land_rows(feed_payloads, codes)
     write_landing(rows, landing_root)
-    tables.replace_partitions(rejects, quarantine_root, ["load_date", "provider"])
+    tables.replace_partitions(rejects, quarantine_root, ["load_date", "provider"], spread=True)

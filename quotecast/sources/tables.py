@@ -49,16 +49,18 @@ def spread_partitions(df: DataFrame, partition_by: list[str], parallelism: int |
     Each partition value then lands in exactly one task, so a write makes one
     file per partition and all tasks write at once. Without it a small
     shuffle may be coalesced into a single task that writes every partition
-    in turn.
+    in turn. Use it for tables with many small partitions (one per day and
+    provider, one per month); a write with few large partition values keeps
+    the data's own partitioning, so every task writes its share.
     """
     n = parallelism or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n, *partition_by)
 
 
 def overwrite(df: DataFrame, path: str, *, sort_by: list[str] | None = None,
-              partition_by: list[str] | None = None, compression: str = "snappy") -> None:
+              partition_by: list[str] | None = None, compression: str = "snappy", spread: bool = False) -> None:
     """Replace the table at ``path`` in full (truncate and insert)."""
-    if partition_by:
+    if partition_by and spread:
         df = spread_partitions(df, partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
@@ -69,9 +71,10 @@ def overwrite(df: DataFrame, path: str, *, sort_by: list[str] | None = None,
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], *,
-                       sort_by: list[str] | None = None, compression: str = "snappy") -> None:
+                       sort_by: list[str] | None = None, compression: str = "snappy", spread: bool = False) -> None:
     """Replace only the partitions that ``df`` has rows for; others stay untouched."""
-    df = spread_partitions(df, partition_by)
+    if spread:
+        df = spread_partitions(df, partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     (df.write.mode("overwrite")
@@ -82,9 +85,9 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], *,
 
 
 def append(df: DataFrame, path: str, *, partition_by: list[str] | None = None,
-           sort_by: list[str] | None = None) -> None:
+           sort_by: list[str] | None = None, spread: bool = False) -> None:
     """Append rows to the table at ``path``, creating it when absent."""
-    if partition_by:
+    if partition_by and spread:
         df = spread_partitions(df, partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)

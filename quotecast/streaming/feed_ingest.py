@@ -52,7 +52,7 @@ def ingest_batch(batch: DataFrame, landing_path: str, quarantine_path: str, inde
         try:
             landing.write_landing(feed_xml.landed_rows(winners), landing_path)
             tables.append(winners.select("provider", "load_date", "fetched_at", "fetch_id"), index_path,
-                          partition_by=["load_date"])
+                          partition_by=["load_date"], spread=True)
         finally:
             winners.unpersist()
             chosen.unpersist()
