@@ -114,28 +114,26 @@ def weekly_training(spark: SparkSession, root: str, batch_id: int = 2026122709,
     and ``model_versions`` (a new snapshot: existing rows plus the winners).
     """
     base = out_dir(spark, out, "training")
-    ranked = _ranked(spark, root, as_of)
-    tp = tree_params
-    forecasts, tree_model = holdout_runs_and_model(ranked, tp)
-    compared = compare(forecasts)
+    forecasts, tree_model = holdout_runs_and_model(_ranked(spark, root, as_of), tree_params)
     tree_path = f"{base}/artifacts/boosted_trees-{int(batch_id)}"
     tree_model.write().overwrite().save(tree_path)
-    runs = compared.select(
+    params_path = f"{base}/artifacts/params"
+    runs = compare(forecasts).select(
         F.md5(F.concat_ws("|", F.lit(str(batch_id)), "series_id", "model")).alias("run_id"),
         F.lit(int(batch_id)).cast("long").alias("batch_id"), "series_id", "model", "model_order",
-        "rmse", "mae", "params", "best",
+        F.lit("FINISHED").alias("status"), "rmse", "mae", "params",
+        F.when(F.col("model") == "boosted_trees", F.lit(tree_path)).otherwise(F.lit(params_path))
+        .alias("artifact_path"),
+        F.current_timestamp().alias("started_at"),
     )
     runs_path = f"{base}/runs"
-    params_path = f"{base}/artifacts/params"
-    artifact = F.when(F.col("model") == "boosted_trees", F.lit(tree_path)).otherwise(F.lit(params_path))
-    runs = runs.withColumn("status", F.lit("FINISHED")).withColumn("artifact_path", artifact)
-    # a rerun of the same batch replaces that batch's runs; other batches are kept
+    # the runs table has the tracked-runs schema; a rerun of a batch replaces that batch only
     tables.replace_partitions(runs, runs_path, ["batch_id"])
     logged = spark.read.parquet(runs_path).where(F.col("batch_id") == int(batch_id))
     tables.replace_partitions(
         logged.where(F.col("model") != "boosted_trees").select("run_id", "model", "params", "batch_id"),
         params_path, ["batch_id"])
-    winners = logged.where(F.col("best") & registry.passes_gate("rmse", limit)).select("series_id", "run_id")
+    winners = registry.batch_winner(logged).where(registry.passes_gate("rmse", limit)).select("series_id", "run_id")
     versions = table(spark, root, "model_versions")
     new_versions = registry.next_versions(winners, versions).select(
         "name", "version", "run_id", F.lit(registry.PRODUCTION).alias("stage"), "series_id",

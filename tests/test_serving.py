@@ -67,6 +67,8 @@ def test_weekly_training_logs_runs_and_registers_gated_winners(spark, data_root)
     assert len({(r.series_id, r.model) for r in logged}) == len(logged)
     shapes = {r.model: len(r.params) for r in logged}
     assert shapes == {"moving_average": 1, "sarima": 4, "boosted_trees": 3}
+    from quotecast import schemas
+    assert set(spark.read.parquet(f"{base}/runs").columns) == set(schemas.MODEL_RUNS.fieldNames())
     registry = spark.read.parquet(f"{base}/model_versions")
     new = registry.where(F.col("created_at") > F.lit("2026-12-31 23:59:59").cast("timestamp")).collect()
     winners = {r.series_id for r in logged}
