@@ -41,3 +41,20 @@ def test_monthly_mart_shuffles_the_history_once(spark, data_root):
 def test_anomaly_windows_share_one_shuffle(spark, data_root):
     p = plan(marts.anomalies(_recent(spark, data_root)))
     assert p.count("Exchange hashpartitioning") == 2
+
+
+def test_history_dedup_combines_copies_before_the_shuffle(spark, data_root):
+    raw = tables.read_table(spark, os.path.join(data_root, "sf0.001"), "raw_quotes")
+    lines = plan(history.history_build(raw)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    # the plan prints top-down: the partial aggregate sits below (after) the exchange
+    assert any("partial_min_by" in line for line in lines[exchange + 1:])
+
+
+def test_forecast_date_bound_reaches_the_raw_scan(spark, data_root):
+    from quotecast.operators import serving
+    root = os.path.join(data_root, "sf0.001")
+    df = serving.forecast_vs_actual(tables.read_table(spark, root, "forecast_runs"),
+                                    history.history_build(tables.read_table(spark, root, "raw_quotes")))
+    scans = [line for line in plan(df).splitlines() if "FileScan parquet" in line and "landed_at" in line]
+    assert scans and "GreaterThanOrEqual(date,ScalarSubquery" in scans[0]
