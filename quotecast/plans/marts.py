@@ -101,12 +101,16 @@ def rebuild_months(spark: SparkSession, history_df: DataFrame, months: DataFrame
     needed = wanted.unionByName(wanted.select(F.add_months("month", -1).alias("month"))).distinct()
     cut = (history_df.withColumn("_m", month_start("date"))
            .join(F.broadcast(needed.withColumnRenamed("month", "_m")), "_m", "left_semi").drop("_m"))
-    rebuilt = marts.monthly_stats(cut).join(F.broadcast(wanted), "month", "left_semi")
-    _write_monthly(rebuilt, mart_path)
-    present = read_monthly(spark, mart_path).select("month").distinct()
-    empty_now = [r["month"] for r in wanted.join(rebuilt.select("month").distinct(), "month", "left_anti")
-                 .join(present, "month", "left_semi").collect()]
-    tables.clear_partitions(spark, mart_path, MONTHLY_SCHEMA, "month", [str(m) for m in empty_now])
+    # kept for the write and for the list of rebuilt months (one row per series and month)
+    rebuilt = marts.monthly_stats(cut).join(F.broadcast(wanted), "month", "left_semi").persist()
+    try:
+        _write_monthly(rebuilt, mart_path)
+        present = set(tables.partition_values(spark, mart_path, "month"))
+        gone = wanted.join(rebuilt.select("month").distinct(), "month", "left_anti")
+        empty_now = [str(r["month"]) for r in gone.collect() if str(r["month"]) in present]
+    finally:
+        rebuilt.unpersist()
+    tables.clear_partitions(spark, mart_path, MONTHLY_SCHEMA, "month", empty_now)
     return read_monthly(spark, mart_path).join(F.broadcast(wanted), "month", "left_semi").select(
         *schemas.MONTHLY_COLUMNS
     )

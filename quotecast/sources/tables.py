@@ -105,6 +105,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` that have a partition folder directly under ``path`` (a listing, no scan)."""
+    if not exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+
 def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
                      values: list) -> None:
     """Empty the given partitions of the table at ``path`` with a static ``INSERT OVERWRITE``.
