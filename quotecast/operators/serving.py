@@ -3,14 +3,16 @@
 Models are applied to fresh history, not to the data they were trained on:
 a moving average takes the mean of the last ``w`` usable prices, a seasonal
 ARIMA continues the latest prices with its stored coefficients, and boosted
-trees are refitted with their stored hyperparameters on each series' recent
-prices and forecast recursively.
+trees are loaded from their saved artifact (or, when none can be loaded,
+refitted with their stored hyperparameters on each series' recent prices)
+and forecast recursively.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,7 @@ from quotecast.operators.features import HORIZON
 from quotecast.operators.forecasters import spread_series
 from quotecast.operators.metrics import score
 from quotecast.session import ship_package
+from quotecast.sources import tables
 
 FORECAST_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),
@@ -150,15 +153,34 @@ def serve_sarima(versions: DataFrame, runs: DataFrame, history: DataFrame, horiz
     )
 
 
+def _saved_tree_model(spark, path: str | None) -> GBTRegressionModel | None:
+    """The MLlib tree model saved at ``path``, or None when there is none to load there."""
+    if not path:
+        return None
+    try:
+        if not tables.exists(spark, path):
+            return None
+        return GBTRegressionModel.load(path)
+    except Exception:  # an unknown file system scheme or a folder that holds no model
+        return None
+
+
 def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame, horizon: int = HORIZON,
                         months: int = 6) -> DataFrame:
-    """Refit trees with the stored hyperparameters on recent prices, then forecast recursively.
-
-    Series sharing a hyperparameter triple share one pooled model; the number
-    of distinct triples is a configuration count, so it is the only thing
-    brought to the driver.
+    """Forecast tree-served series recursively from their latest six months of prices.
+
+    A run whose ``artifact_path`` holds a saved MLlib model is served with
+    that model. Otherwise the trees are refitted with the run's stored
+    hyperparameters ``[trees, depth, learning_rate]`` on the served series'
+    recent prices. Series sharing an artifact (one pooled model per training
+    batch) or a hyperparameter triple share one model. The distinct
+    artifacts and triples are the only thing brought to the driver, and their
+    number is bounded by the training schedule, not by the data.
     """
-    live = live_models(versions, runs, "boosted_trees").select("series_id", "version", "params")
+    spark = history.sparkSession
+    live = (live_models(versions, runs, "boosted_trees")
+            .join(runs.select("run_id", "artifact_path"), "run_id", "left")
+            .select("series_id", "version", "params", "artifact_path"))
     rows = recent_usable(history, live, months)
     w = Window.partitionBy("series_id").orderBy("date")
     g = Window.partitionBy("series_id")
@@ -170,28 +192,34 @@ def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame
         F.avg("buy_price").over(g).alias("scale"),
     ).join(live, "series_id")
     complete = feats.where(F.col("lag7").isNotNull() & F.col("mean7").isNotNull() & (F.col("scale") != 0))
-    configs = [r["params"] for r in live.select("params").distinct().collect()]
+    last = rows.groupBy("series_id").agg(F.max("date").alias("_last"))
+    groups = live.select("params", "artifact_path").distinct().collect()
     outs = []
-    for cfg in configs:
-        if cfg is None or len(cfg) < 3:
-            continue
-        tp = boosted_trees.TreeParams(trees=int(cfg[0]), depth=int(cfg[1]), learning_rate=float(cfg[2]))
-        part = complete.where(F.col("params") == F.array(*[F.lit(float(x)) for x in cfg]))
-        train = part.select(
-            boosted_trees._features(F.col("lag1"), F.col("lag7"), F.col("mean7"), F.col("scale")).alias("features"),
-            (F.col("buy_price") / F.col("scale")).alias("label"),
-        )
-        model = boosted_trees.fit(train, tp)
-        state_rows = rows.join(part.select("series_id", "scale", "version").distinct(), "series_id")
-        state = boosted_trees.last_values_state(state_rows).join(
-            part.select("series_id", "version").distinct(), "series_id")
+    for grp in groups:
+        cfg, artifact = grp["params"], grp["artifact_path"]
+        same_params = (F.col("params").isNull() if cfg is None
+                       else F.col("params") == F.array(*[F.lit(float(x)) for x in cfg]))
+        in_group = same_params & F.col("artifact_path").eqNullSafe(F.lit(artifact))
+        part = complete.where(in_group)
+        model = _saved_tree_model(spark, artifact)
+        if model is None:
+            if cfg is None or len(cfg) < 3:
+                continue
+            tp = boosted_trees.TreeParams(trees=int(cfg[0]), depth=int(cfg[1]), learning_rate=float(cfg[2]))
+            model = boosted_trees.fit(part.select(
+                boosted_trees._features(F.col("lag1"), F.col("lag7"), F.col("mean7"), F.col("scale"))
+                .alias("features"),
+                (F.col("buy_price") / F.col("scale")).alias("label"),
+            ), tp)
+        served = part.select("series_id", "scale", "version").distinct()
+        state = boosted_trees.last_values_state(rows.join(served, "series_id")).join(
+            served.select("series_id", "version"), "series_id")
         fc = boosted_trees.recursive_forecast(model, state, horizon)
-        last = rows.groupBy("series_id").agg(F.max("date").alias("_last"))
         outs.append(fc.join(last, "series_id").select(
             "series_id", "step", F.date_add("_last", F.col("step")).alias("date"), "forecast",
             F.col("version").cast("int").alias("version")))
     if not outs:
-        return history.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+        return spark.createDataFrame([], FORECAST_SCHEMA)
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o)

@@ -57,11 +57,17 @@ def test_each_production_model_is_applied_to_the_latest_history(spark):
     assert {r.model for r in out if r.series_id == "bt.1"} == {"boosted_trees"}
 
 
-def test_weekly_training_logs_runs_and_registers_gated_winners(spark, data_root):
+@pytest.fixture(scope="module")
+def weekly(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     base = spark.sparkContext.getCheckpointDir() + "/weekly-test"
     logged = training.weekly_training(spark, root, batch_id=2027010309, limit=1e9, out=base,
                                       tree_params=boosted_trees.TreeParams(trees=5, depth=2)).collect()
+    return root, base, logged
+
+
+def test_weekly_training_logs_runs_and_registers_gated_winners(spark, weekly):
+    root, base, logged = weekly
     assert logged and all(re.fullmatch(r"[0-9a-f]{32}", r.run_id) for r in logged)
     assert len({r.run_id for r in logged}) == len(logged)
     assert len({(r.series_id, r.model) for r in logged}) == len(logged)
@@ -92,3 +98,21 @@ def test_model_comparison_marks_one_best_per_series(spark, data_root):
         if r.best:
             rivals = [x for x in cmp if x.series_id == r.series_id and x.rmse is not None and np.isfinite(x.rmse)]
             assert r.rmse == min(x.rmse for x in rivals)
+
+
+def test_tree_models_are_served_from_their_saved_artifact(spark, weekly):
+    root, base, _ = weekly
+    tree_path = f"{base}/artifacts/boosted_trees-2027010309"
+    assert serving._saved_tree_model(spark, tree_path) is not None
+    assert serving._saved_tree_model(spark, "s3://nowhere/model") is None
+    assert serving._saved_tree_model(spark, f"{base}/artifacts/missing") is None
+    runs = spark.read.parquet(f"{base}/runs")
+    tree_runs = runs.where("model = 'boosted_trees'").limit(3).collect()
+    versions = spark.createDataFrame(
+        [(f"forecast/{r.series_id}", 1, r.run_id, "Production", r.series_id, None) for r in tree_runs],
+        "name string, version int, run_id string, stage string, series_id string, created_at timestamp")
+    from quotecast.plans.common import history
+    out = serving.serve_boosted_trees(versions, runs, history(spark, root)).collect()
+    assert {r.series_id for r in out} <= {r.series_id for r in tree_runs}
+    assert out and all(np.isfinite(r.forecast) for r in out)
+    assert {r.step for r in out} == set(range(1, 15))
