@@ -70,6 +70,25 @@ def forecast_vs_actual(forecast_runs: DataFrame, history: DataFrame) -> DataFram
     )
 
 
+def forecast_drift(forecast_runs: DataFrame) -> DataFrame:
+    """How far each served forecast moved from the previous issue's forecast for the same target date.
+
+    Rewrites collapse first (greatest ``forecast_id`` per series, issue and
+    step), so the window per series and target date sees at most one row
+    per issue. ``drift`` is null for the first issue of a date or when either
+    forecast is null or NaN.
+    """
+    fc = dedup_forecasts(forecast_runs)
+    w = Window.partitionBy("series_id", "date").orderBy("issued_on")
+    prev = F.lag("forecast").over(w)
+    ok = is_usable("forecast") & is_usable(prev)
+    return fc.select(
+        "series_id", "date", "issued_on", "step", "forecast", prev.alias("previous_forecast"),
+        F.lag("issued_on").over(w).alias("previous_issued_on"),
+        F.when(ok, F.col("forecast") - prev).alias("drift"),
+    )
+
+
 def forecast_accuracy(matched: DataFrame) -> DataFrame:
     """RMSE, MAE, MAPE and R squared of served forecasts per series and model version."""
     rows = matched.where(F.col("error").isNotNull())

@@ -429,6 +429,19 @@ UNION ALL SELECT 'daily_change', count(*) FROM recent
 UNION ALL SELECT 'anomalies', count(*) FROM recent
 UNION ALL SELECT 'monthly', count(*) FROM monthly"""
 
+FORECAST_DRIFT_SQL = """
+WITH fc AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id, issued_on, step ORDER BY forecast_id DESC) AS rn
+    FROM forecast_runs) WHERE rn = 1),
+lagged AS (
+  SELECT *, lag(forecast) OVER w AS previous_forecast, lag(issued_on) OVER w AS previous_issued_on
+  FROM fc WINDOW w AS (PARTITION BY series_id, date ORDER BY issued_on))
+SELECT series_id, date, issued_on, step, forecast, previous_forecast, previous_issued_on,
+       CASE WHEN forecast IS NULL OR isnan(forecast) OR previous_forecast IS NULL OR isnan(previous_forecast)
+            THEN NULL ELSE forecast - previous_forecast END AS drift
+FROM lagged"""
+
 ORACLES: dict[str, str] = {
     "history_build": HISTORY_BUILD_SQL,
     "history_catch_up": HISTORY_BUILD_SQL,
@@ -476,4 +489,5 @@ ORACLES: dict[str, str] = {
     "seasonal_difference_holdout": SEASONAL_DIFFERENCE_HOLDOUT_SQL,
     "series_coverage": SERIES_COVERAGE_SQL,
     "daily_marts": DAILY_MARTS_SQL,
+    "forecast_drift": FORECAST_DRIFT_SQL,
 }

@@ -57,3 +57,7 @@ def instrument_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def series_coverage(spark: SparkSession, root: str) -> DataFrame:
     return catalog.series_coverage(table(spark, root, "series_catalog"), history(spark, root))
+
+
+def forecast_drift(spark: SparkSession, root: str) -> DataFrame:
+    return serving.forecast_drift(table(spark, root, "forecast_runs"))
