@@ -25,6 +25,8 @@ from quotecast.operators.metrics import score
 from quotecast.session import ship_package
 from quotecast.sources import tables
 
+MAX_ARTIFACTS = 64  # distinct saved tree models tried per serving run
+
 FORECAST_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),
     T.StructField("step", T.IntegerType()),
@@ -189,12 +191,12 @@ def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame
     """Forecast tree-served series recursively from their latest six months of prices.
 
     A run whose ``artifact_path`` holds a saved MLlib model is served with
-    that model. Otherwise the trees are refitted with the run's stored
-    hyperparameters ``[trees, depth, learning_rate]`` on the served series'
-    recent prices. Series sharing an artifact (one pooled model per training
-    batch) or a hyperparameter triple share one model. The distinct
-    artifacts and triples are the only thing brought to the driver, and their
-    number is bounded by the training schedule, not by the data.
+    that model (one pooled model per training batch, so few distinct paths).
+    All other series are served by one refit per stored hyperparameter triple
+    ``[trees, depth, learning_rate]`` on their recent prices. Only distinct
+    paths and triples reach the driver; when there are more than
+    ``MAX_ARTIFACTS`` distinct paths (one per run rather than per batch), no
+    artifact is loaded and every series is served by the refits.
     """
     spark = history.sparkSession
     live = (live_models(versions, runs, "boosted_trees")
@@ -212,31 +214,40 @@ def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame
     ).join(live, "series_id")
     complete = feats.where(F.col("lag7").isNotNull() & F.col("mean7").isNotNull() & (F.col("scale") != 0))
     last = rows.groupBy("series_id").agg(F.max("date").alias("_last"))
-    groups = live.select("params", "artifact_path").distinct().collect()
-    outs = []
-    for grp in groups:
-        cfg, artifact = grp["params"], grp["artifact_path"]
-        same_params = (F.col("params").isNull() if cfg is None
-                       else F.col("params") == F.array(*[F.lit(float(x)) for x in cfg]))
-        in_group = same_params & F.col("artifact_path").eqNullSafe(F.lit(artifact))
-        part = complete.where(in_group)
-        model = _saved_tree_model(spark, artifact)
-        if model is None:
-            if cfg is None or len(cfg) < 3:
-                continue
-            tp = boosted_trees.TreeParams(trees=int(cfg[0]), depth=int(cfg[1]), learning_rate=float(cfg[2]))
-            model = boosted_trees.fit(part.select(
-                boosted_trees._features(F.col("lag1"), F.col("lag7"), F.col("mean7"), F.col("scale"))
-                .alias("features"),
-                (F.col("buy_price") / F.col("scale")).alias("label"),
-            ), tp)
+
+    def forecast_with(model, part):
         served = part.select("series_id", "scale", "version").distinct()
         state = boosted_trees.last_values_state(rows.join(served, "series_id")).join(
             served.select("series_id", "version"), "series_id")
         fc = boosted_trees.recursive_forecast(model, state, horizon)
-        outs.append(fc.join(last, "series_id").select(
+        return fc.join(last, "series_id").select(
             "series_id", "step", F.date_add("_last", F.col("step")).alias("date"), "forecast",
-            F.col("version").cast("int").alias("version")))
+            F.col("version").cast("int").alias("version"))
+
+    outs = []
+    paths = [r["artifact_path"] for r in live.select("artifact_path").distinct().limit(MAX_ARTIFACTS + 1).collect()]
+    loaded = {}
+    if len(paths) <= MAX_ARTIFACTS:
+        for path in paths:
+            model = _saved_tree_model(spark, path)
+            if model is not None:
+                loaded[path] = model
+    for path, model in loaded.items():
+        outs.append(forecast_with(model, complete.where(F.col("artifact_path") == F.lit(path))))
+    rest = (complete.where(F.col("artifact_path").isNull() | ~F.col("artifact_path").isin(list(loaded)))
+            if loaded else complete)
+    for cfg in [r["params"] for r in live.select("params").distinct().collect()]:
+        if cfg is None or len(cfg) < 3:
+            continue
+        part = rest.where(F.col("params") == F.array(*[F.lit(float(x)) for x in cfg]))
+        if part.limit(1).count() == 0:
+            continue
+        tp = boosted_trees.TreeParams(trees=int(cfg[0]), depth=int(cfg[1]), learning_rate=float(cfg[2]))
+        model = boosted_trees.fit(part.select(
+            boosted_trees._features(F.col("lag1"), F.col("lag7"), F.col("mean7"), F.col("scale")).alias("features"),
+            (F.col("buy_price") / F.col("scale")).alias("label"),
+        ), tp)
+        outs.append(forecast_with(model, part))
     if not outs:
         return spark.createDataFrame([], FORECAST_SCHEMA)
     out = outs[0]
