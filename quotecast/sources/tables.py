@@ -59,12 +59,13 @@ def spread_partitions(df: DataFrame, partition_by: list[str], parallelism: int |
 
 def overwrite(df: DataFrame, path: str, *, sort_by: list[str] | None = None,
               partition_by: list[str] | None = None, compression: str = "snappy", spread: bool = False) -> None:
-    """Replace the table at ``path`` in full (truncate and insert)."""
+    """Replace the table at ``path`` in full (truncate and insert), whatever the session's overwrite mode."""
     if partition_by and spread:
         df = spread_partitions(df, partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    writer = df.write.mode("overwrite").option("compression", compression)
+    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+              .option("compression", compression))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
