@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotecast.llm import simhash, token_files
+from quotecast.llm import line_dedup, quality_rules, secrets, simhash, token_files
 from quotecast.session import job_dir
 
 
@@ -29,3 +29,18 @@ def token_files_index(spark: SparkSession, root: str) -> DataFrame:
     path = f"{job_dir(spark, 'tokens')}/files"
     token_files.write_tokens(read(spark, root, "documents"), path, tokenizer_path(), end_id=1)
     return token_files.token_index(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its rule counts and whether it and its host pass."""
+    return quality_rules.judge(read(spark, root, "documents"))
+
+
+def site_line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that its source repeats on over 2% of its pages."""
+    return line_dedup.drop_boilerplate(read(spark, root, "documents")).select("doc_id", "text", "n_dropped")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the secrets found in it."""
+    return secrets.scan(read(spark, root, "documents"))
