@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotecast.llm import line_dedup, quality_rules, secrets, simhash, token_files
+from quotecast.llm import decontaminate, line_dedup, mixing, quality_rules, secrets, simhash, token_files, web_archive
 from quotecast.session import job_dir
 
 
@@ -44,3 +44,21 @@ def site_line_dedup(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the secrets found in it."""
     return secrets.scan(read(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item with edits to 8% of its characters at most."""
+    return decontaminate.benchmark_matches(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the words that a mix of 150% of all words takes from it."""
+    return mixing.mix(read(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC files, and read each one's record back."""
+    path = f"{job_dir(spark, 'archive')}/files"
+    web_archive.write_archive(read(spark, root, "pages"), path, date="2026-12-31T00:00:00Z")
+    return web_archive.read_archive(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
