@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotecast.llm import decontaminate, line_dedup, mixing, quality_rules, secrets, simhash, token_files, web_archive
+from quotecast.llm import (decontaminate, line_dedup, lm_score, mixing, quality_model, quality_rules, secrets, simhash,
+                           token_files, web_archive)
 from quotecast.session import job_dir
 
 
@@ -62,3 +63,13 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     web_archive.write_archive(read(spark, root, "pages"), path, date="2026-12-31T00:00:00Z")
     return web_archive.read_archive(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fluency_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its pseudo-likelihood under a network trained on all of them."""
+    return lm_score.score(read(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its quality score, learned from the quality labels that are not held out."""
+    return quality_model.score(read(spark, root, "documents"), read(spark, root, "labels"))

@@ -144,8 +144,8 @@ class WordEncoder:
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         new = list({p for both in split for p in both if p and p not in self.memo})
-        for i in range(0, len(new), 50_000):
-            part = new[i : i + 50_000]
+        for i in range(0, len(new), 10_000):
+            part = new[i : i + 10_000]
             for word, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.memo[word] = np.array(got.ids, dtype=np.uint32).tobytes()
         self.memo[""] = b""
