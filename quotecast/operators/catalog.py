@@ -11,7 +11,7 @@ def instrument_labels(instruments: DataFrame) -> DataFrame:
 
     Letters outside ASCII are kept; only spacing and case are normalised.
     """
-    label = F.initcap(F.lower(F.regexp_replace(F.trim(F.col("name")), r"\s+", " ")))
+    label = F.initcap(F.lower(F.trim(F.regexp_replace("name", r"\s+", " "))))
     return instruments.select("code", label.alias("label"), "kind", "unit", "decimals")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast import schemas
@@ -10,15 +10,24 @@ from quotecast.operators import history as hist
 from quotecast.sources import tables
 
 
-def pending_rows(raw: DataFrame, processed_days: DataFrame | None) -> DataFrame:
-    """Landed rows of load days not yet recorded as processed.
+LANDING = ["load_date", "provider"]
 
-    The processed-day list holds one row per calendar day, so it is broadcast
-    by a bound that is the calendar, not the data.
-    """
+
+def _provider() -> Column:
+    """Series ids are ``<provider>.<code>``."""
+    return F.regexp_extract("series_id", r"^(.*)\.", 1)
+
+
+def pending_rows(raw: DataFrame, processed_days: DataFrame | None) -> DataFrame:
+    """Landed rows of provider days not yet recorded as processed; a provider may land a day late."""
     if processed_days is None:
         return raw
-    return raw.join(F.broadcast(processed_days.select("load_date").distinct()), "load_date", "left_anti")
+    return raw.withColumn("provider", _provider()).join(processed_days, LANDING, "left_anti").drop("provider")
+
+
+def landed_days(raw: DataFrame) -> DataFrame:
+    """The provider days that ``raw`` has rows of."""
+    return raw.select("load_date", _provider().alias("provider")).distinct()
 
 
 def new_history_rows(raw: DataFrame, processed_days: DataFrame | None, existing: DataFrame | None) -> DataFrame:
@@ -40,7 +49,7 @@ def catch_up(spark: SparkSession, raw: DataFrame, history_path: str, progress_pa
     """
     existing = tables.read_parquet(spark, history_path, schemas.HISTORY) if tables.exists(spark, history_path) else None
     processed = spark.read.parquet(progress_path) if tables.exists(spark, progress_path) else None
-    pending_days = pending_rows(raw, processed).select("load_date").distinct()
+    pending_days = landed_days(pending_rows(raw, processed))
     new = new_history_rows(raw, processed, existing)
     tables.append(new, history_path, sort_by=hist.KEY)
     tables.append(pending_days, progress_path)

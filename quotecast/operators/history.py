@@ -6,7 +6,7 @@ and a quote landed again on a later load day. The history keeps, per
 ``(series_id, date)``, the row with the earliest ``load_date`` and, within it,
 the latest ``landed_at``.
 
-The choice is an aggregate (``min_by`` over an ordering struct), not a window:
+The choice is an aggregate (``min_by`` over one ordering number), not a window:
 Spark computes it partially on the map side before the shuffle, so a key
 repeated millions of times (a landing read over and over) collapses to one
 row per map task instead of landing in one reducer.
@@ -14,6 +14,8 @@ row per map task instead of landing in one reducer.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,24 +25,27 @@ KEY = ["series_id", "date"]
 
 
 def landing_order() -> Column:
-    """Sorts the landings of one quote so that the kept one is the least."""
-    return F.struct(F.col("load_date"), (-F.unix_micros("landed_at")).alias("later_first"))
+    """Least for the kept landing of a quote: earliest load day, then latest ``landed_at``.
+
+    Both fit one decimal number, which Spark keeps in a hash aggregate; choosing by a
+    struct would sort all landed rows.
+    """
+    day = F.unix_date("load_date").cast("decimal(10,0)") * F.lit(Decimal(10**19))
+    return day - F.unix_micros("landed_at").cast("decimal(19,0)")
+
+
+def _kept(column: str) -> Column:
+    return F.min_by(column, landing_order()).alias(column)
 
 
 def history_with_landing(raw: DataFrame) -> DataFrame:
     """The kept row per ``(series_id, date)`` with its ``load_date`` and ``landed_at``."""
-    kept = F.min_by(
-        F.struct("buy_price", "sell_price", "load_date", "landed_at"), landing_order()
-    ).alias("kept")
-    return raw.groupBy(*KEY).agg(kept).select(
-        *KEY, "kept.buy_price", "kept.sell_price", "kept.load_date", "kept.landed_at"
-    )
+    return raw.groupBy(*KEY).agg(*map(_kept, ("buy_price", "sell_price", "load_date", "landed_at")))
 
 
 def history_build(raw: DataFrame) -> DataFrame:
     """One quote per series and day; prices (nulls and NaN included) as landed."""
-    kept = F.min_by(F.struct("buy_price", "sell_price"), landing_order()).alias("kept")
-    return raw.groupBy(*KEY).agg(kept).select(*KEY, "kept.buy_price", "kept.sell_price")
+    return raw.groupBy(*KEY).agg(_kept("buy_price"), _kept("sell_price"))
 
 
 def merge_landings(rows: DataFrame) -> DataFrame:

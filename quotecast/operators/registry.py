@@ -171,6 +171,8 @@ def apply_stage_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
             cols.append(F.coalesce("run_id", "_run_id").alias("run_id"))
         elif c == "series_id" and "_series_id" in ch.columns:
             cols.append(F.coalesce("series_id", "_series_id").alias("series_id"))
+        elif c == "created_at":
+            cols.append(F.coalesce("created_at", F.current_timestamp()).alias("created_at"))
         else:
             cols.append(F.col(c))
     return merged.select(*cols)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.functions import clean_price, exact_mean, round_half_even
+from quotecast.functions import clean_price, exact_mean, is_usable, round_half_even
 from quotecast.functions.dates import as_date
 
 KEYS = ("series_id",)
@@ -89,3 +89,22 @@ def approx_quantiles(history: DataFrame, quantiles: Sequence[float] = QUANTILES,
         F.count(buy).alias("n"), F.percentile_approx(buy, list(quantiles), accuracy).alias("_p")
     ).where(F.col("n") >= 1)
     return agg.select(*keys, "n", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
+def best_offers(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per instrument, currency and day: the best price to sell and to buy at, who quotes it, and the median.
+
+    Only usable prices above zero count. Equal offers go to the first provider by name.
+    """
+    quotes = history.join(catalog.select("series_id", "provider", "code", "currency"), "series_id")
+    buy, sell = (F.when(is_usable(c) & (F.col(c) > 0), F.col(c)) for c in ("buy_price", "sell_price"))
+    quotes = quotes.select("code", "currency", "date", "provider", buy.alias("buy"), sell.alias("sell")).where(
+        "buy is not null or sell is not null")
+    best_buy = F.min(F.when(F.col("buy").isNotNull(), F.struct((-F.col("buy")).alias("price"), "provider")))
+    best_sell = F.min(F.when(F.col("sell").isNotNull(), F.struct(F.col("sell").alias("price"), "provider")))
+    return quotes.groupBy("code", "currency", "date").agg(
+        F.count_distinct("provider").alias("providers"), best_buy.alias("b"), best_sell.alias("s"),
+        F.median("buy").alias("median_buy"),
+    ).select("code", "currency", "date", "providers", (-F.col("b.price")).alias("best_buy"),
+             F.col("b.provider").alias("best_buy_provider"), F.col("s.price").alias("best_sell"),
+             F.col("s.provider").alias("best_sell_provider"), "median_buy")

@@ -25,8 +25,6 @@ from quotecast.operators.metrics import score
 from quotecast.session import ship_package
 from quotecast.sources import tables
 
-MAX_ARTIFACTS = 64  # distinct saved tree models tried per serving run
-
 FORECAST_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),
     T.StructField("step", T.IntegerType()),
@@ -34,6 +32,7 @@ FORECAST_SCHEMA = T.StructType([
     T.StructField("forecast", T.DoubleType()),
     T.StructField("version", T.IntegerType()),
 ])
+NAMED_FORECAST = T.StructType([T.StructField("name", T.StringType()), *FORECAST_SCHEMA.fields])
 
 
 def dedup_forecasts(forecast_runs: DataFrame) -> DataFrame:
@@ -146,32 +145,78 @@ def recent_usable(history: DataFrame, series: DataFrame, months: int = 6) -> Dat
 def _sarima_serve_group(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
     pdf = pdf.sort_values("date")
     y = pdf["buy_price"].to_numpy(dtype=float)
-    params = np.asarray(pdf["params"].iloc[0], dtype=float)
-    if len(y) < sarima.MIN_TRAIN or params.shape != (4,) or not np.all(np.isfinite(params)):
-        return pd.DataFrame(columns=[f.name for f in FORECAST_SCHEMA.fields])
-    fc = sarima.forecast(y, params, horizon)
-    last = pd.Timestamp(pdf["date"].iloc[-1])
+    if len(y) < sarima.MIN_SERVE:
+        return pd.DataFrame(columns=[f.name for f in NAMED_FORECAST.fields])
+    first, last = pdf.iloc[0], pd.Timestamp(pdf["date"].iloc[-1])
     steps = np.arange(1, horizon + 1, dtype="int32")
     return pd.DataFrame({
-        "series_id": pdf["series_id"].iloc[0],
+        "name": first["name"],
+        "series_id": first["series_id"],
         "step": steps,
         "date": [(last + pd.Timedelta(days=int(s))).date() for s in steps],
-        "forecast": fc,
-        "version": np.int32(pdf["version"].iloc[0]),
+        "forecast": sarima.forecast(y, first["params"], horizon),
+        "version": np.int32(first["version"]),
     })
 
 
-def serve_sarima(versions: DataFrame, runs: DataFrame, history: DataFrame, horizon: int = HORIZON,
-                 months: int = 6) -> DataFrame:
-    """Continue each series' recent usable prices with its stored seasonal ARIMA coefficients."""
+def serve_sarima(versions: DataFrame, runs: DataFrame, history: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Continue each series' usable prices with its stored seasonal ARIMA coefficients, without refitting.
+
+    Served are live models with four coefficients strictly between -1 and 1 whose
+    series has at least 8 usable prices; :func:`unserved` tells the others.
+    """
     ship_package(history.sparkSession)
-    live = live_models(versions, runs, "sarima").select("series_id", "version", "params")
-    rows = recent_usable(history, live, months).join(live, "series_id").select(
-        "series_id", "date", "buy_price", "version", "params"
-    )
-    return spread_series(rows).groupBy("series_id").applyInPandas(
-        lambda pdf: _sarima_serve_group(pdf, horizon), schema=FORECAST_SCHEMA
-    )
+    good = (F.size("params") == 4) & F.forall("params", lambda p: F.abs(p) < 1)
+    live = live_models(versions, runs, "sarima").where(good).select("name", "series_id", "version", "params")
+    rows = usable_history(history, live).join(live, "series_id").select(
+        "name", "series_id", "date", "buy_price", "version", "params")
+    return spread_series(rows).groupBy("series_id", "name").applyInPandas(
+        lambda pdf: _sarima_serve_group(pdf, horizon), schema=NAMED_FORECAST)
+
+
+def unserved(versions: DataFrame, runs: DataFrame, forecasts: DataFrame, model: str | None = None) -> DataFrame:
+    """Live models (of one kind, if given) whose series has no forecast."""
+    return live_models(versions, runs, model).join(forecasts.select("series_id"), "series_id", "left_anti").select(
+        "name", "series_id", "version", "run_id", "model")
+
+
+def serve_saved_trees(versions: DataFrame, runs: DataFrame, tree_leaves: DataFrame, history: DataFrame,
+                      horizon: int = HORIZON) -> DataFrame:
+    """Forecast from saved trees, whatever their number: each live model joins its own leaves, and none is refitted.
+
+    A prediction is the sum of the leaves whose feature ranges hold the last price,
+    the one 7 back and the mean of the last 7; it is appended to the prices for
+    the next step. Models without leaves and series with fewer than 7 usable prices give no rows.
+    """
+    bounds = ["lag1_from", "lag1_to", "lag7_from", "lag7_to", "mean7_from", "mean7_to"]
+    leaf = F.struct("leaf_id", *[F.when(~F.isnan(b), F.col(b)).alias(b) for b in bounds], "value")
+    live = live_models(versions, runs, "boosted_trees").select("name", "series_id", "version", "run_id")
+    # a saved model has a few thousand leaves; their order fixes that of the sum
+    models = tree_leaves.join(live.select("run_id").distinct(), "run_id", "left_semi").groupBy("run_id").agg(
+        F.sort_array(F.collect_list(leaf)).alias("leaves"))
+    rows = usable_history(history, live)
+    last = rows.groupBy("series_id").agg(F.max("date").alias("_last"))
+    state = boosted_trees.last_values_state(rows.withColumn("scale", F.lit(1.0))).join(last, "series_id")
+
+    def predict(values):
+        lag1, lag7 = F.element_at(values, -1), F.element_at(values, -7)
+        mean7 = F.aggregate(F.slice(values, -7, 7), F.lit(0.0), lambda total, v: total + v) / 7
+
+        def add(total, x):
+            inside = [F.coalesce((x[f"{k}_from"] <= v), F.lit(True)) & F.coalesce(v < x[f"{k}_to"], F.lit(True))
+                      for k, v in (("lag1", F.col("_f")[0]), ("lag7", F.col("_f")[1]), ("mean7", F.col("_f")[2]))]
+            return total + F.when(inside[0] & inside[1] & inside[2], x["value"]).otherwise(0.0)
+
+        return F.array(lag1, lag7, mean7), F.aggregate("leaves", F.lit(0.0), add)
+
+    out = live.join(models, "run_id").join(state, "series_id")
+    for _ in range(horizon):
+        features, value = predict(F.col("hist"))
+        out = out.withColumn("_f", features).withColumn("hist", F.concat("hist", F.array(value)))
+    return out.select("name", "series_id", "version", "_last",
+                      F.posexplode(F.slice("hist", 8, horizon)).alias("pos", "forecast")).select(
+        "name", "series_id", (F.col("pos") + 1).cast("int").alias("step"),
+        F.date_add("_last", F.col("pos") + 1).alias("date"), "forecast", F.col("version").cast("int").alias("version"))
 
 
 def _saved_tree_model(spark, path: str | None) -> GBTRegressionModel | None:
@@ -193,15 +238,15 @@ def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame
     A run whose ``artifact_path`` holds a saved MLlib model is served with
     that model (one pooled model per training batch, so few distinct paths).
     All other series are served by one refit per stored hyperparameter triple
-    ``[trees, depth, learning_rate]`` on their recent prices. Only distinct
-    paths and triples reach the driver; when there are more than
-    ``MAX_ARTIFACTS`` distinct paths (one per run rather than per batch), no
-    artifact is loaded and every series is served by the refits.
+    ``[trees, depth, learning_rate]`` on their recent prices; models without a
+    triple take the default one. Only distinct paths and triples reach the driver.
     """
     spark = history.sparkSession
+    default = F.array(*[F.lit(x) for x in boosted_trees.TreeParams().as_list()])
+    triple = F.when(F.size("params") >= 3, F.slice("params", 1, 3)).otherwise(default)
     live = (live_models(versions, runs, "boosted_trees")
             .join(runs.select("run_id", "artifact_path"), "run_id", "left")
-            .select("series_id", "version", "params", "artifact_path"))
+            .select("series_id", "version", triple.alias("params"), "artifact_path"))
     rows = recent_usable(history, live, months)
     w = Window.partitionBy("series_id").orderBy("date")
     g = Window.partitionBy("series_id")
@@ -210,9 +255,9 @@ def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame
         F.lag("buy_price", 1).over(w).alias("lag1"), F.lag("buy_price", 7).over(w).alias("lag7"),
         F.when(F.count("buy_price").over(w.rowsBetween(-7, -1)) == 7,
                F.avg("buy_price").over(w.rowsBetween(-7, -1))).alias("mean7"),
-        F.avg("buy_price").over(g).alias("scale"),
+        F.when(F.avg("buy_price").over(g) == 0, 1.0).otherwise(F.avg("buy_price").over(g)).alias("scale"),
     ).join(live, "series_id")
-    complete = feats.where(F.col("lag7").isNotNull() & F.col("mean7").isNotNull() & (F.col("scale") != 0))
+    complete = feats.where(F.col("lag7").isNotNull() & F.col("mean7").isNotNull())
     last = rows.groupBy("series_id").agg(F.max("date").alias("_last"))
 
     def forecast_with(model, part):
@@ -225,20 +270,16 @@ def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame
             F.col("version").cast("int").alias("version"))
 
     outs = []
-    paths = [r["artifact_path"] for r in live.select("artifact_path").distinct().limit(MAX_ARTIFACTS + 1).collect()]
     loaded = {}
-    if len(paths) <= MAX_ARTIFACTS:
-        for path in paths:
-            model = _saved_tree_model(spark, path)
-            if model is not None:
-                loaded[path] = model
+    for row in live.select("artifact_path").distinct().toLocalIterator():
+        model = _saved_tree_model(spark, row["artifact_path"])
+        if model is not None:
+            loaded[row["artifact_path"]] = model
     for path, model in loaded.items():
         outs.append(forecast_with(model, complete.where(F.col("artifact_path") == F.lit(path))))
     rest = (complete.where(F.col("artifact_path").isNull() | ~F.col("artifact_path").isin(list(loaded)))
             if loaded else complete)
     for cfg in [r["params"] for r in live.select("params").distinct().collect()]:
-        if cfg is None or len(cfg) < 3:
-            continue
         part = rest.where(F.col("params") == F.array(*[F.lit(float(x)) for x in cfg]))
         if part.limit(1).count() == 0:
             continue
@@ -261,7 +302,7 @@ def production_forecast(versions: DataFrame, runs: DataFrame, history: DataFrame
     """Every series' Production model, whatever its kind, applied to the latest history."""
     parts = [
         serve_moving_average(versions, runs, history, horizon).withColumn("model", F.lit("moving_average")),
-        serve_sarima(versions, runs, history, horizon).withColumn("model", F.lit("sarima")),
+        serve_sarima(versions, runs, history, horizon).drop("name").withColumn("model", F.lit("sarima")),
         serve_boosted_trees(versions, runs, history, horizon).withColumn("model", F.lit("boosted_trees")),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

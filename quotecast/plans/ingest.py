@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotecast import schemas
@@ -27,7 +28,11 @@ def feed_fetch_backfill(spark: SparkSession, root: str, transport: feed_fetch.Tr
     path = out_dir(spark, out, "feed_payloads")
     providers = feed_fetch.catalog_providers(table(spark, root, "series_catalog"))
     fetched = feed_fetch.fetch_feeds(feed_fetch.provider_days(providers, start, end), transport)
-    tables.append(feed_fetch.with_fetch_ids(fetched), path, partition_by=["load_date"], spread=True)
+    known = table(spark, root, "feed_payloads").select("fetch_id")
+    if tables.exists(spark, path):
+        known = known.unionAll(tables.read_parquet(spark, path).select("fetch_id"))
+    last = known.agg(F.max("fetch_id")).first()[0] or 0
+    tables.append(feed_fetch.with_fetch_ids(fetched, last), path, partition_by=["load_date"], spread=True)
     return tables.read_parquet(spark, path).select(*[f.name for f in schemas.FEED_PAYLOADS.fields])
 
 

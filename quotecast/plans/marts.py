@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from quotecast import schemas
 from quotecast.functions import month_start
 from quotecast.functions.dates import as_date
+from quotecast.operators import catch_up
 from quotecast.operators import history as hist
 from quotecast.operators import marts
 from quotecast.plans.common import DEFAULT_AS_OF, history, out_dir, recent, table
@@ -97,7 +98,10 @@ def rebuild_months(spark: SparkSession, history_df: DataFrame, months: DataFrame
     month, so its size is bounded by the calendar, not by the data. Months in
     the set that now have no rows are emptied.
     """
-    wanted = months.select("month").distinct()
+    wanted = spark.createDataFrame(months.select("month").distinct().collect(), "month date")
+    first = wanted.agg(F.add_months(F.min("month"), -1)).first()[0]
+    # a bound on the grouping key passes the history's aggregate and prunes the scan of landed rows
+    history_df = history_df.where(F.col("date") >= F.lit(first))
     needed = wanted.unionByName(wanted.select(F.add_months("month", -1).alias("month"))).distinct()
     cut = (history_df.withColumn("_m", month_start("date"))
            .join(F.broadcast(needed.withColumnRenamed("month", "_m")), "_m", "left_semi").drop("_m"))
@@ -131,9 +135,9 @@ def monthly_refresh(spark: SparkSession, root: str, since: str | dt.date = "2026
 
 
 def month_range(spark: SparkSession, first_month: str | dt.date, last_month: str | dt.date) -> DataFrame:
-    return spark.range(1).select(F.explode(F.sequence(
-        month_start(as_date(first_month)), month_start(as_date(last_month)), F.expr("INTERVAL 1 MONTH")
-    )).alias("month")).where(as_date(first_month) <= as_date(last_month))
+    first, last = month_start(as_date(first_month)), month_start(as_date(last_month))
+    return spark.range(1).select(F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+                                 .alias("month"))
 
 
 def monthly_backfill(spark: SparkSession, root: str, first_month: str | dt.date = "1998-01-01",
@@ -156,3 +160,18 @@ def raw_quote_checks(spark: SparkSession, root: str, out: str | None = None) ->
 
 def quote_revisions(spark: SparkSession, root: str) -> DataFrame:
     return hist.quote_revisions(table(spark, root, "raw_quotes"))
+
+
+def history_catch_up(spark: SparkSession, root: str, processed_through: str | dt.date = "2026-11-30",
+                     out: str | None = None) -> DataFrame:
+    """Append every landing that the history at ``out`` lacks.
+
+    Where there is no history yet, it is first built from the load days up to ``processed_through``.
+    """
+    base = out_dir(spark, out, "history_catch_up")
+    raw = table(spark, root, "raw_quotes")
+    if not tables.exists(spark, f"{base}/history"):
+        early = raw.where(F.col("load_date") <= as_date(processed_through))
+        tables.overwrite(hist.history_build(early), f"{base}/history", sort_by=hist.KEY)
+        tables.overwrite(catch_up.landed_days(early), f"{base}/progress")
+    return catch_up.catch_up(spark, raw, f"{base}/history", f"{base}/progress")

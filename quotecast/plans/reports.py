@@ -61,3 +61,7 @@ def series_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_drift(spark: SparkSession, root: str) -> DataFrame:
     return serving.forecast_drift(table(spark, root, "forecast_runs"))
+
+
+def best_offers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.best_offers(history(spark, root), table(spark, root, "series_catalog"))

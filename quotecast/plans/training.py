@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotecast import schemas
 from quotecast.operators import boosted_trees, features, forecasters, metrics, registry
 from quotecast.plans.common import DEFAULT_AS_OF, history, out_dir, recent, table
 from quotecast.sources import tables
@@ -89,12 +91,10 @@ def holdout_runs_and_model(ranked: DataFrame, tree_params: boosted_trees.TreePar
 
 def compare(runs_forecasts: DataFrame) -> DataFrame:
     """Per series and model: RMSE and MAE, and ``best`` on the lowest finite RMSE (ties to lower order)."""
-    scored = metrics.score(runs_forecasts, ["series_id", "model", "model_order"])
-    params = runs_forecasts.groupBy("series_id", "model").agg(F.first("params").alias("params"))
+    scored = metrics.score(runs_forecasts, ["series_id", "model", "model_order"], carry=["params"])
     finite = F.col("rmse").isNotNull() & ~F.isnan("rmse")
     w = Window.partitionBy("series_id").orderBy(F.when(finite, 0).otherwise(1), "rmse", "model_order")
-    return (scored.withColumn("best", finite & (F.row_number().over(w) == 1))
-            .join(params, ["series_id", "model"]))
+    return scored.withColumn("best", finite & (F.row_number().over(w) == 1))
 
 
 def model_comparison(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF,
@@ -109,17 +109,21 @@ def weekly_training(spark: SparkSession, root: str, batch_id: int = 2026122709,
                     tree_params: boosted_trees.TreeParams = boosted_trees.TreeParams()) -> DataFrame:
     """Fit all three forecasters per series, log the runs, save the models and register winners.
 
-    Writes ``runs`` (appended), ``artifacts`` (the tree model, saved with
-    MLlib; moving average and seasonal ARIMA are fully given by ``params``)
-    and ``model_versions`` (a new snapshot: existing rows plus the winners).
+    Appends to ``runs``, ``artifacts`` (the tree model, saved with MLlib; moving
+    average and seasonal ARIMA are fully given by ``params``) and
+    ``model_versions``, which starts as a copy of the input registry. With the same
+    ``out``, each week continues from the last.
     """
     base = out_dir(spark, out, "training")
     forecasts, tree_model = holdout_runs_and_model(_ranked(spark, root, as_of), tree_params)
     tree_path = f"{base}/artifacts/boosted_trees-{int(batch_id)}"
-    tree_model.write().overwrite().save(tree_path)
+    if tree_model is not None:
+        tree_model.write().overwrite().save(tree_path)
+    # ids are fresh for each call, and stay the same when a lost task is run again
+    run_id = F.md5(F.concat_ws("|", F.lit(uuid.uuid4().hex), "series_id", "model"))
     params_path = f"{base}/artifacts/params"
     runs = compare(forecasts).select(
-        F.md5(F.concat_ws("|", F.lit(str(batch_id)), "series_id", "model")).alias("run_id"),
+        run_id.alias("run_id"),
         F.lit(int(batch_id)).cast("long").alias("batch_id"), "series_id", "model", "model_order",
         F.lit("FINISHED").alias("status"), "rmse", "mae", "params",
         F.when(F.col("model") == "boosted_trees", F.lit(tree_path)).otherwise(F.lit(params_path))
@@ -127,16 +131,19 @@ def weekly_training(spark: SparkSession, root: str, batch_id: int = 2026122709,
         F.current_timestamp().alias("started_at"),
     )
     runs_path = f"{base}/runs"
-    # the runs table has the tracked-runs schema; a rerun of a batch replaces that batch only
-    tables.replace_partitions(runs, runs_path, ["batch_id"])
-    logged = spark.read.parquet(runs_path).where(F.col("batch_id") == int(batch_id))
-    tables.replace_partitions(
+    tables.append(runs, runs_path, partition_by=["batch_id"])
+    logged = tables.read_parquet(spark, runs_path, schemas.MODEL_RUNS).where(
+        (F.col("batch_id") == int(batch_id)) & (F.col("run_id") == run_id))
+    tables.append(
         logged.where(F.col("model") != "boosted_trees").select("run_id", "model", "params", "batch_id"),
-        params_path, ["batch_id"])
+        params_path, partition_by=["batch_id"])
     winners = registry.batch_winner(logged).where(registry.passes_gate("rmse", limit)).select("series_id", "run_id")
-    versions = table(spark, root, "model_versions")
+    registry_path = f"{base}/model_versions"
+    if not tables.exists(spark, registry_path):
+        tables.overwrite(table(spark, root, "model_versions"), registry_path)
+    versions = tables.read_parquet(spark, registry_path, schemas.MODEL_VERSIONS)
     new_versions = registry.next_versions(winners, versions).select(
         "name", "version", "run_id", F.lit(registry.PRODUCTION).alias("stage"), "series_id",
         F.current_timestamp().alias("created_at"))
-    tables.overwrite(versions.unionByName(new_versions), f"{base}/model_versions")
+    tables.append(new_versions, registry_path)
     return logged.select("run_id", "batch_id", "series_id", "model", "model_order", "rmse", "mae", "params")

@@ -24,6 +24,8 @@ MODEL_VERSIONS = _struct(("name", S), ("version", I), ("run_id", S), ("stage", S
                          ("created_at", TS))
 FORECAST_RUNS = _struct(("forecast_id", L), ("series_id", S), ("issued_on", D), ("date", D), ("step", I),
                         ("forecast", DBL), ("version", I))
+TREE_LEAVES = _struct(("leaf_id", L), ("run_id", S), ("lag1_from", DBL), ("lag1_to", DBL), ("lag7_from", DBL),
+                      ("lag7_to", DBL), ("mean7_from", DBL), ("mean7_to", DBL), ("value", DBL))
 
 TABLES = {
     "instruments": INSTRUMENTS,
@@ -33,6 +35,7 @@ TABLES = {
     "model_runs": MODEL_RUNS,
     "model_versions": MODEL_VERSIONS,
     "forecast_runs": FORECAST_RUNS,
+    "tree_leaves": TREE_LEAVES,
 }
 
 HISTORY = _struct(("series_id", S), ("date", D), ("buy_price", DBL), ("sell_price", DBL))

@@ -39,8 +39,8 @@ def provider_days(providers: DataFrame, start: Column | str | dt.date, end: Colu
     """One row per provider and calendar day from ``start`` to ``end`` inclusive, weekends included."""
     s, e = as_date(start), as_date(end)
     return providers.select(
-        "provider", F.explode(F.sequence(s, e, F.expr("INTERVAL 1 DAY"))).alias("load_date")
-    ).where(s <= e)
+        "provider", F.explode(F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 DAY")))).alias("load_date")
+    )
 
 
 def catalog_providers(series_catalog: DataFrame) -> DataFrame:
@@ -85,11 +85,11 @@ class HttpTransport:
 def _fetch_partitions(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for provider, day in zip(pdf["provider"], pdf["load_date"]):
                 status, body = transport(provider, day)
-                rows.append((provider, day, pd.Timestamp.now(tz="UTC"), int(status), body))
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
+                # one reply at a time is in memory
+                yield pd.DataFrame([(provider, day, pd.Timestamp.now(tz="UTC"), int(status), body)],
+                                   columns=[f.name for f in FETCH_SCHEMA.fields])
     return run
 
 

@@ -7,45 +7,58 @@ schema: one row per fetch, no shuffle. Validation uses higher-order array
 functions on the parsed ``Record`` array, so a fetch is accepted or set aside
 whole without exploding it first.
 
-Bodies are decoded by their declared encoding. UTF-8 bodies must be valid
-UTF-8. Single-byte encodings such as windows-1251 are read as ISO-8859-1:
-the fields parsed are ASCII, so they come out identical, and no byte can fail
-to decode.
+Before that, a strict parser reads the whole body: text or a second root behind
+the root element, an undefined entity or a byte that its declared encoding does
+not have make a document malformed.
 """
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
+from xml.parsers import expat
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from quotecast.session import ship_package
 
 RECORD_SCHEMA = (
     "Record array<struct<_Date:string,_Code:string,Buy:string,Sell:string>>, _corrupt_record string"
 )
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+               "ignoreSurroundingSpaces": "false"}
 DEFAULT_CODES = ("1",)
-SINGLE_BYTE = ("windows-1251", "cp1251", "iso-8859-1", "latin1", "us-ascii", "ascii", "koi8-r",
-               "windows-1252", "cp1252")
 _NUMBER = r"^-?[0-9]+(,[0-9]+)?$"
 _DATE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
 _SPACE = r"(?U)^\s+|\s+$"
 
 
-def declared_encoding(payload: Column) -> Column:
-    """The ``encoding`` of the XML declaration, lower case; ``utf-8`` when none is declared."""
-    head = F.decode(F.substring(payload, 1, 200), "ISO-8859-1")
-    enc = F.lower(F.regexp_extract(head, r"^\s*<\?xml[^>]*encoding\s*=\s*[\"']([^\"']+)[\"']", 1))
-    return F.when(enc == "", F.lit("utf-8")).otherwise(enc)
+def document_text(body: bytes | None) -> str | None:
+    """The text of a well-formed XML document by its declared encoding; null for any other body."""
+    if body is None:
+        return None
+    encoding = "utf-16" if body[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE) else "utf-8-sig"
+
+    def declared(_version: str, name: str | None, _standalone: int) -> None:
+        nonlocal encoding
+        if name and encoding != "utf-16" and name.lower() not in ("utf-8", "utf8"):
+            encoding = name
+
+    parser = expat.ParserCreate()
+    parser.XmlDeclHandler = declared
+    try:
+        parser.Parse(body, True)
+        return body.decode(encoding)
+    except (expat.ExpatError, LookupError, ValueError):
+        return None
 
 
-def decode_payload(payload: Column) -> Column:
-    """The body as text by its declared encoding; null when it cannot be decoded."""
-    enc = declared_encoding(payload)
-    as_text = payload.cast("string")
-    return (F.when(payload.isNull(), F.lit(None).cast("string"))
-            .when(enc.isin("utf-8", "utf8"), F.when(F.is_valid_utf8(as_text), as_text))
-            .when(enc.isin(*SINGLE_BYTE), F.decode(payload, "ISO-8859-1")))
+@F.pandas_udf(StringType())
+def decode_payload(payload: pd.Series) -> pd.Series:
+    return payload.map(document_text, na_action="ignore").astype(object)
 
 
 def _trim(c: Column) -> Column:
@@ -83,6 +96,7 @@ def parse_fetches(payloads: DataFrame, codes: Sequence[str] = DEFAULT_CODES) ->
     'bad_record' when a record of a listed code lacks or mangles a field.
     Records of other codes are never checked.
     """
+    ship_package(payloads.sparkSession)
     code_arr = F.array(*[F.lit(str(c)) for c in codes])
     text = decode_payload(F.col("payload"))
     parsed = spread_documents(payloads.where(F.col("status") == 200)).select(

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from quotecast.session import job_dir
 from quotecast.sources import feed_xml, tables
 
 PARTITIONS = ["load_date", "provider"]
@@ -13,7 +14,11 @@ PARTITIONS = ["load_date", "provider"]
 
 def land_rows(feed_payloads: DataFrame, codes: Sequence[str] = feed_xml.DEFAULT_CODES) -> tuple[DataFrame, DataFrame]:
     """Landed rows (latest good fetch per provider day) and the quarantined fetches."""
-    fetches = feed_xml.parse_fetches(feed_payloads, codes)
+    return split_fetches(feed_xml.parse_fetches(feed_payloads, codes))
+
+
+def split_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`land_rows` from parsed fetches."""
     chosen = feed_xml.latest_good_fetch(fetches)
     rejects = fetches.where(fetches.reason.isNotNull()).select("fetch_id", "provider", "load_date", "reason")
     return feed_xml.landed_rows(chosen), rejects
@@ -27,7 +32,13 @@ def write_landing(rows: DataFrame, root: str) -> None:
 
 def land_raw_quotes(feed_payloads: DataFrame, landing_root: str, quarantine_root: str,
                     codes: Sequence[str] = feed_xml.DEFAULT_CODES) -> None:
-    """Parse each provider's fetched documents and land the chosen fetch's rows per requested day."""
-    rows, rejects = land_rows(feed_payloads, codes)
+    """Parse each provider's fetched documents and land the chosen fetch's rows per requested day.
+
+    The documents are parsed once, into a table in the shared folder that both results are written from.
+    """
+    spark = feed_payloads.sparkSession
+    parsed = f"{job_dir(spark, 'parsed_feeds')}/fetches"
+    tables.overwrite(feed_xml.parse_fetches(feed_payloads, codes), parsed)
+    rows, rejects = split_fetches(tables.read_parquet(spark, parsed))
     write_landing(rows, landing_root)
     tables.replace_partitions(rejects, quarantine_root, ["load_date", "provider"], spread=True)

@@ -33,13 +33,14 @@ def _landed_index(spark: SparkSession, index_path: str, days: list) -> DataFrame
     return idx.groupBy("provider", "load_date").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_landed"))
 
 
-def ingest_batch(batch: DataFrame, landing_path: str, quarantine_path: str, index_path: str,
+def ingest_batch(batch: DataFrame, batch_id: int, landing_path: str, quarantine_path: str, index_path: str,
                  codes: Sequence[str]) -> None:
     spark = batch.sparkSession
     fetches = feed_xml.parse_fetches(batch, codes).persist()
     try:
         rejects = fetches.where(F.col("reason").isNotNull()).select("fetch_id", "provider", "load_date", "reason")
-        tables.append(rejects, quarantine_path)
+        # a batch that is run again after a stop replaces its own rejects
+        tables.overwrite(rejects, f"{quarantine_path}/batch_id={batch_id}")
         chosen = feed_xml.latest_good_fetch(fetches).persist()
         days = [r["load_date"] for r in chosen.select("load_date").distinct().collect()]
         idx = _landed_index(spark, index_path, days)
@@ -66,6 +67,6 @@ def stream_feed_ingest(spark: SparkSession, source: str, landing_path: str, quar
     """Land feed fetches from the file source at ``source`` as they arrive."""
     stream = file_stream(spark, source, schemas.FEED_PAYLOADS, max_files_per_trigger)
     return run_batches(
-        stream, lambda df, _epoch: ingest_batch(df, landing_path, quarantine_path, index_path, codes),
+        stream, lambda df, epoch: ingest_batch(df, epoch, landing_path, quarantine_path, index_path, codes),
         checkpoint, available_now,
     )
