@@ -105,9 +105,9 @@ class Segment:
         return ids
 
 
-#: Ids of words already seen by this Python worker, for each tokenizer file; emptied when it holds MEMO_WORDS words.
+#: This Python worker's tokenizer, with the ids of words it met lately, in two generations.
 _MEMO: dict[str, tuple] = {}
-MEMO_WORDS = 1_000_000
+GENERATION = 200_000  # words
 _MARKS = ".,;:!?*#$%&|\"()[]{}<>/-+=_~^@`"
 
 
@@ -124,9 +124,27 @@ class WordEncoder:
             from tokenizers import Tokenizer
 
             _MEMO.clear()
-            _MEMO[tokenizer_file] = (Tokenizer.from_file(tokenizer_file), {})
+            _MEMO[tokenizer_file] = (Tokenizer.from_file(tokenizer_file), [{}, {}])
         self.tokenizer, self.memo = _MEMO[tokenizer_file]
 
+    def lookup(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of each word as bytes. Words in use stay known; the others are forgotten after two generations."""
+        recent, older = self.memo
+        new = []
+        for w in words:
+            if w not in recent:
+                if w in older:
+                    recent[w] = older[w]
+                else:
+                    new.append(w)
+        for i in range(0, len(new), 10_000):
+            part = new[i : i + 10_000]
+            for word, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                recent[word] = np.array(got.ids, dtype=np.uint32).tobytes()
+        if len(recent) > GENERATION:
+            self.memo[:] = [{}, recent]
+        return recent
+
     @staticmethod
     def parts(word: str) -> tuple[str, str]:
         core = word.rstrip(_MARKS)
@@ -141,15 +159,7 @@ class WordEncoder:
         per_text = np.diff(words.offsets.to_numpy())
         coded = words.flatten().dictionary_encode()
         split = [self.parts(w) for w in coded.dictionary.to_pylist()]
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        new = list({p for both in split for p in both if p and p not in self.memo})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.memo[word] = np.array(got.ids, dtype=np.uint32).tobytes()
-        self.memo[""] = b""
-        memo = self.memo
+        memo = self.lookup({part for both in split for part in both})
         ids = [memo[a] + memo[b] for a, b in split]
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
@@ -163,7 +173,7 @@ class WordEncoder:
         return word_ends[text_ends] - word_ends[text_ends - per_text], flat[at]
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, segment_tokens: int = 1 << 22) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, segment_tokens: int = 1 << 21) -> None:
     """Encode every whole ``text`` and write the ids in ascending ``doc_id`` order as token files under ``path``.
 
     The tokenizer must drop white space (see :class:`WordEncoder`). ``end_id`` is
@@ -184,7 +194,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
             data = pack(task, number, names, np.concatenate(lengths), np.concatenate(ids))
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["segment"])
 
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 4 << 20):
             n, flat = encoder.encode(batch.column("text"))
             flat = np.insert(flat, np.cumsum(n), end_id)
             names += batch.column("doc_id").to_pylist()
