@@ -85,6 +85,7 @@ def bad_hosts(pages: DataFrame, max_rate: float = 0.75) -> DataFrame:
     explains). A null host is a host of its own.
     """
     hosts = pages.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("f"))
+    hosts = stored(hosts, "host-failures")
     all_hosts = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("n"), F.sum("f").alias("f"),
                           F.sum(F.col("f") * F.col("f") / F.col("n")).alias("ff")).first()
     if not all_hosts["n"]:
