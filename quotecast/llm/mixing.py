@@ -182,5 +182,6 @@ def mixed_documents(docs: DataFrame, source: str = "source") -> DataFrame:
     match = (docs["doc_id"].eqNullSafe(taken[names["doc_id"]]) & docs[source].eqNullSafe(taken[names["source"]])
              & (words(docs["text"]) == taken[names["size"]]))
     copy = fresh(docs, "mix_copy")
-    return docs.join(taken, match).withColumn(
+    # the decisions grow with the documents, so they are never broadcast
+    return docs.join(taken.hint("merge"), match).withColumn(
         copy, F.explode(F.sequence(F.lit(1), F.col(names["copies"])))).select(docs.columns)
