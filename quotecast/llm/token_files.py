@@ -14,6 +14,7 @@ this order is the ascending order of doc_id.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -121,6 +122,8 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str):
         if tokenizer_file not in _MEMO:
+            # a task has one core; more threads would take those of its neighbours
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             from tokenizers import Tokenizer
 
             _MEMO.clear()
