@@ -38,7 +38,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_line_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that its source repeats on over 2% of its pages."""
+    """Every document without the lines that its source repeats on over 2% of its pages, or 0.02% for long lines."""
     return line_dedup.drop_boilerplate(read(spark, root, "documents")).select("doc_id", "text", "n_dropped")
 
 

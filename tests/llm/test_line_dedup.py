@@ -41,5 +41,16 @@ def test_equals_plain_python(spark):
     assert sum(n for _, _, n in want) > 100 and re.search("text", want[0][1])
 
 
+def test_passages_on_few_pages_of_a_large_host(spark):
+    passage = " ".join(f"word{i}" for i in range(25))
+    article = " ".join(f"story{i}" for i in range(25))
+    rows = [(i, f"page {i}\nsmall note\n{passage}" if i % 1500 == 0 else f"page {i}", "large") for i in range(6000)]
+    rows += [(6000 + i, article, "large") for i in range(4)]  # exact copies keep their content
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    want = {i: (text.removesuffix(f"\n{passage}"), int(passage in text)) for i, text, _ in rows}
+    assert {r.doc_id: (r.text, r.n_dropped) for r in got.collect()} == want
+    assert sum(n for _, n in want.values()) == 4
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_boilerplate(spark.createDataFrame([], "text string, source string")).count() == 0
