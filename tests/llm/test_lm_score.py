@@ -1,7 +1,6 @@
 """Pseudo-likelihood: gradients, a word-by-word computation, and fluent text against shuffled text."""
 
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -36,8 +35,8 @@ def test_gradients_equal_finite_differences():
 def test_sums_equal_one_word_at_a_time():
     w, *_ = small(2)
     rng = np.random.default_rng(3)
-    vocab = lm_score.vocabulary(rng.integers(0, 50, lm_score.BUCKETS).astype(float))
-    docs = [rng.integers(0, lm_score.BUCKETS, n, dtype=np.uint16) for n in (5, 0, 1, 2000)]
+    vocab = lm_score.vocabulary(rng.integers(0, 50, lm_score.CODES).astype(float))
+    docs = [rng.integers(0, lm_score.CODES, n, dtype=np.uint16) for n in (5, 0, 1, 2000)]
     got = lm_score.log_likelihoods(w, vocab, [d.tobytes() for d in docs])
     for total, d in zip(got, docs):
         c, want = [lm_score.EDGE] * 2 + [int(vocab.of[b]) for b in d] + [lm_score.EDGE] * 2, 0.0
@@ -50,7 +49,7 @@ def test_sums_equal_one_word_at_a_time():
 
 def test_probabilities_of_all_words_add_up():
     w, row, at = small(4)
-    vocab = lm_score.vocabulary(np.random.default_rng(5).integers(0, 9, lm_score.BUCKETS).astype(float))
+    vocab = lm_score.vocabulary(np.random.default_rng(5).integers(0, 9, lm_score.CODES).astype(float))
     classes = np.exp(lm_score.forward(w, row, at[:1])[1][0])
     assert (classes[vocab.of] * np.exp(vocab.within)).sum() == pytest.approx(1)
 
@@ -76,8 +75,26 @@ def test_odd_rows(spark):
     got = lm_score.score(docs).collect()
     assert sorted((r.doc_id or 0, r.n_words) for r in got) == [(0, 2), (1, 0), (2, 0), (3, 1), (3, 50_000)]
     assert all((r.log_likelihood, r.score) == (0.0, None) for r in got if not r.n_words)
-    words = [r.words for r in lm_score.encode(docs.where("doc_id is null")).collect()]
-    assert np.frombuffer(words[0], np.uint16).tolist() == [zlib.crc32(w) % lm_score.BUCKETS for w in (b"the", b"dog")]
+    coded = lm_score.encode(docs.where("doc_id is null"), ["a", "the"]).collect()
+    assert [(np.frombuffer(r.words, np.uint16).tolist(), r.rare) for r in coded] == [([2, lm_score.RARE], ["dog"])]
+
+
+def test_made_up_words_score_below_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(lm_score.frequent, "__defaults__", (50,))  # all but a few words are rare
+    rng = random.Random(7)
+    names = [f"name{i}" for i in range(400)]
+    say = lambda words: " ".join(f"the {w} is" for w in words)
+    rows = [(i, say(rng.choices(names, k=30))) for i in range(300)]
+    # made-up words for the test: each occurs once
+    rows += [(1000 + i, say(f"qx{i}z{k}" for k in range(30))) for i in range(10)]
+    long = "-" * 500
+    rows += [(2000, f"{long} {long}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    counts = {r.word: r.n for r in lm_score.word_counts(docs).collect()}
+    assert len(counts) == 2 + 400 + 300 + 1 and counts["the"] == 310 * 30 and max(map(len, counts)) == 64
+    got = {r.doc_id: r.score for r in lm_score.score(docs).collect()}
+    assert len(got) == len(rows)
+    assert min(got[i] for i in range(300)) > max(got[1000 + i] for i in range(10)) + 0.5
 
 
 def test_empty_table(spark):
