@@ -1,11 +1,11 @@
 """Secret scan: known credential shapes, and strings too random to be words.
 
 Shapes (assigned passwords and keys, access key ids, long hexadecimal strings)
-are found by pattern. Beside them, every long run of key characters is a
-candidate: a window slides over it, and its Shannon entropy is kept up to date
-from the counts of the character that enters and the one that leaves. Where the
-entropy passes the limit of the candidate's character class, the run is a secret
-unless it is on the allow list.
+are found by pattern. Beside them, every long run of key characters, or what those
+shapes leave of it, is a candidate: a window slides over it, and its Shannon entropy
+is kept up to date from the counts of the character that enters and the one that
+leaves. Where the entropy passes the limit of the candidate's character class, that
+stretch is a secret unless it is on the allow list.
 
 Everything is DataFrame functions: no Python runs on the executors.
 """
@@ -23,14 +23,18 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
-# A whole run of 20 or more key characters that has a digit (runs of letters alone are words).
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
+# A whole run of 20 or more key characters.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-# Bits per character that a window must reach, by the characters of its candidate.
-LIMITS = (("^[0-9]+$", 9.0), ("^[0-9a-fA-F]+$", 2.9), ("^[0-9a-z]+$|^[0-9A-Z]+$", 3.6), ("", 3.8))
-# Random-looking strings that are public by nature: UUIDs, subresource hashes, placeholders and alphabets.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^sha(256|384|512)-|(?i:example|placeholder|dummy)"
-           r"|(?i:0123456789|abcdefghij)")
+# Bits per character that a window must reach, by the characters of its candidate. Long compound words reach 3.62,
+# and paths and hyphenated titles without a digit seldom 4.
+LIMITS = (("^[0-9]+$", 9.0), ("^[0-9a-fA-F]+$", 2.9), ("^[a-z]+$|^[A-Z]+$", 3.7), ("^[0-9a-z]+$|^[0-9A-Z]+$", 3.6),
+          ("^[A-Za-z]*[+/_=-][A-Za-z+/_=-]*$", 4.0), ("", 3.8))
+# Whole candidates that look random and are public by nature: UUIDs and subresource hashes.
+PUBLIC = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^sha(256|384|512)-"
+# Random-looking stretches with these are placeholders and alphabets. Names of folders around a stretch say nothing about it.
+PLACEHOLDER = r"(?i:example|placeholder|dummy|0123456789|abcdefghij)"
+FOLDER = r"(?<![^/])(?:[A-Z]?[a-z_-]*|[A-Z_-]*)/|/(?:[A-Z]?[a-z_-]*|[A-Z_-]*)$"
 
 
 def _spans(text: Column, pattern: str, kind: int, min_value: int = 0) -> Column:
@@ -89,17 +93,33 @@ def _hot(run: Column) -> Column:
     return let(limit, scan)
 
 
+def _outside(c: Column, base: Column) -> Column:
+    """The parts of candidate ``c`` between the ``base`` spans (in order of their starts) that can hold a window."""
+
+    def add(s: Column, end: Column) -> Column:
+        part = F.struct(s["at"].alias("start"), F.lit(3).alias("kind"), end.alias("end"))
+        return F.when(end - s["at"] >= WINDOW, F.concat(s["parts"], F.array(part))).otherwise(s["parts"])
+
+    inside = F.filter(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    return F.aggregate(inside, F.struct(c["start"].alias("at"), none.alias("parts")), lambda s, b: F.struct(
+        F.greatest(s["at"], b["end"]).alias("at"), add(s, b["start"]).alias("parts")), lambda s: add(s, c["end"]))
+
+
 def _entropy_spans(text: Column, base: Column) -> Column:
-    """Random-looking stretches of candidates that no ``base`` span touches."""
+    """Random-looking stretches of candidates, outside all ``base`` spans."""
 
     def of(c: Column) -> Column:
+        def secret(run: Column, h: Column) -> Column:
+            stretch = F.regexp_replace(F.substring(run, h["from"] + 1, h["to"] - h["from"]), FOLDER, "")
+            return F.when(~stretch.rlike(PLACEHOLDER), F.struct(
+                (c["start"] + h["from"]).alias("start"), F.lit(3).alias("kind"), (c["start"] + h["to"]).alias("end")))
+
         run = F.substring(text, c["start"] + 1, c["end"] - c["start"])
-        return F.when(~run.rlike(ALLOWED), let(run, lambda r: let(_hot(r), lambda h: F.struct(
-            (c["start"] + h["from"]).alias("start"), F.lit(3).alias("kind"), (c["start"] + h["to"]).alias("end")))))
+        return F.when(~run.rlike(PUBLIC), let(run, lambda r: let(_hot(r), lambda h: secret(r, h))))
 
-    free = F.filter(_spans(text, CANDIDATE, 3), lambda c: ~F.exists(
-        base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    return F.filter(F.transform(free, of), lambda s: s["start"].isNotNull())
+    parts = F.flatten(F.transform(_spans(text, CANDIDATE, 3), lambda c: _outside(c, base)))
+    return F.filter(F.transform(parts, of), lambda s: s["start"].isNotNull())
 
 
 def _written(spans: Column) -> Column:
