@@ -133,15 +133,6 @@ def _calendar(level: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def recent_usable(history: DataFrame, series: DataFrame, months: int = 6) -> DataFrame:
-    """Usable rows of each series within ``months`` of its own latest usable date."""
-    rows = usable_history(history, series)
-    g = Window.partitionBy("series_id")
-    return rows.withColumn("_end", F.max("date").over(g)).where(
-        F.col("date") >= retention_cutoff(F.col("_end"), months)
-    ).drop("_end")
-
-
 def _sarima_serve_group(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
     pdf = pdf.sort_values("date")
     y = pdf["buy_price"].to_numpy(dtype=float)
@@ -233,13 +224,15 @@ def _saved_tree_model(spark, path: str | None) -> GBTRegressionModel | None:
 
 def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame, horizon: int = HORIZON,
                         months: int = 6) -> DataFrame:
-    """Forecast tree-served series recursively from their latest six months of prices.
+    """Forecast tree-served series recursively from their last seven usable prices, however old.
 
     A run whose ``artifact_path`` holds a saved MLlib model is served with
     that model (one pooled model per training batch, so few distinct paths).
     All other series are served by one refit per stored hyperparameter triple
-    ``[trees, depth, learning_rate]`` on their recent prices; models without a
-    triple take the default one. Only distinct paths and triples reach the driver.
+    ``[trees, depth, learning_rate]`` on their prices of the latest ``months``, with
+    lags from the whole history; models without a triple take the default one. Only
+    distinct paths and triples reach the driver. Series with fewer than 7 usable
+    prices give no rows, nor does a triple none of whose series has 8; :func:`unserved` tells them.
     """
     spark = history.sparkSession
     default = F.array(*[F.lit(x) for x in boosted_trees.TreeParams().as_list()])
@@ -247,23 +240,22 @@ def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame
     live = (live_models(versions, runs, "boosted_trees")
             .join(runs.select("run_id", "artifact_path"), "run_id", "left")
             .select("series_id", "version", triple.alias("params"), "artifact_path"))
-    rows = recent_usable(history, live, months)
     w = Window.partitionBy("series_id").orderBy("date")
     g = Window.partitionBy("series_id")
-    feats = rows.select(
-        "series_id", "date", "buy_price",
+    recent = F.col("date") >= retention_cutoff(F.col("_last"), months)
+    mean = F.avg(F.when(recent, F.col("buy_price"))).over(g)
+    rows = usable_history(history, live).withColumn("_last", F.max("date").over(g)).select(
+        "series_id", "date", "buy_price", "_last", recent.alias("recent"),
         F.lag("buy_price", 1).over(w).alias("lag1"), F.lag("buy_price", 7).over(w).alias("lag7"),
-        F.when(F.count("buy_price").over(w.rowsBetween(-7, -1)) == 7,
-               F.avg("buy_price").over(w.rowsBetween(-7, -1))).alias("mean7"),
-        F.when(F.avg("buy_price").over(g) == 0, 1.0).otherwise(F.avg("buy_price").over(g)).alias("scale"),
-    ).join(live, "series_id")
-    complete = feats.where(F.col("lag7").isNotNull() & F.col("mean7").isNotNull())
+        F.avg("buy_price").over(w.rowsBetween(-7, -1)).alias("mean7"),
+        F.when(mean == 0, 1.0).otherwise(mean).alias("scale"),
+    )
+    complete = rows.where(F.col("recent") & F.col("lag7").isNotNull()).join(live, "series_id")
     last = rows.groupBy("series_id").agg(F.max("date").alias("_last"))
 
     def forecast_with(model, part):
-        served = part.select("series_id", "scale", "version").distinct()
-        state = boosted_trees.last_values_state(rows.join(served, "series_id")).join(
-            served.select("series_id", "version"), "series_id")
+        served = part.select("series_id", "version")
+        state = boosted_trees.last_values_state(rows.join(served, "series_id", "left_semi")).join(served, "series_id")
         fc = boosted_trees.recursive_forecast(model, state, horizon)
         return fc.join(last, "series_id").select(
             "series_id", "step", F.date_add("_last", F.col("step")).alias("date"), "forecast",
@@ -276,11 +268,11 @@ def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame
         if model is not None:
             loaded[row["artifact_path"]] = model
     for path, model in loaded.items():
-        outs.append(forecast_with(model, complete.where(F.col("artifact_path") == F.lit(path))))
-    rest = (complete.where(F.col("artifact_path").isNull() | ~F.col("artifact_path").isin(list(loaded)))
-            if loaded else complete)
+        outs.append(forecast_with(model, live.where(F.col("artifact_path") == F.lit(path))))
+    refitted = F.col("artifact_path").isNull() | ~F.col("artifact_path").isin(list(loaded)) if loaded else F.lit(True)
     for cfg in [r["params"] for r in live.select("params").distinct().collect()]:
-        part = rest.where(F.col("params") == F.array(*[F.lit(float(x)) for x in cfg]))
+        of_triple = refitted & (F.col("params") == F.array(*[F.lit(float(x)) for x in cfg]))
+        part = complete.where(of_triple)
         if part.limit(1).count() == 0:
             continue
         tp = boosted_trees.TreeParams(trees=int(cfg[0]), depth=int(cfg[1]), learning_rate=float(cfg[2]))
@@ -288,7 +280,7 @@ def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame
             boosted_trees._features(F.col("lag1"), F.col("lag7"), F.col("mean7"), F.col("scale")).alias("features"),
             (F.col("buy_price") / F.col("scale")).alias("label"),
         ), tp)
-        outs.append(forecast_with(model, part))
+        outs.append(forecast_with(model, live.where(of_triple)))
     if not outs:
         return spark.createDataFrame([], FORECAST_SCHEMA)
     out = outs[0]

@@ -57,6 +57,18 @@ def test_each_production_model_is_applied_to_the_latest_history(spark):
     assert {r.model for r in out if r.series_id == "bt.1"} == {"boosted_trees"}
 
 
+def test_rarely_quoted_series_are_served_by_trees(spark):
+    days = [dt.date(2024 + i // 12, i % 12 + 1, 1) for i in range(24)]
+    rows = [("mo.1", day, 100.0 + i % 5, 101.0) for i, day in enumerate(days)]
+    rows += [("few.1", day, 100.0, 101.0) for day in days[:6]]
+    versions, runs = _registry(spark, [(s, "boosted_trees", [5.0, 2.0, 0.1]) for s in ("mo.1", "few.1")])
+    out = serving.production_forecast(versions, runs, spark.createDataFrame(rows, HIST))
+    got = out.collect()
+    assert sorted((r.series_id, r.step) for r in got) == [("mo.1", i) for i in range(1, 15)]
+    assert all(95 < r.forecast < 110 for r in got) and min(r.date for r in got) == dt.date(2025, 12, 2)
+    assert [r.series_id for r in serving.unserved(versions, runs, out).collect()] == ["few.1"]
+
+
 @pytest.fixture(scope="module")
 def weekly(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
