@@ -11,7 +11,8 @@ probability of a class, the corpus counts that of the word within it. Frequent w
 are looked up in memory; the counts of rare ones are joined to the documents.
 
 Training is data-parallel: in each round every task continues from the same
-weights on masked words of all its documents, and Spark averages the weights.
+weights on its share of the words of all its documents, and Spark averages the
+weights. Over all rounds every word is a target once.
 """
 
 from __future__ import annotations
@@ -164,21 +165,28 @@ def gradients(w: dict[str, np.ndarray], row: np.ndarray, at: np.ndarray) -> dict
     dh = (dz @ w["out"].T) * (1 - hidden**2)
     context = np.zeros_like(w["context"])
     for k, o in enumerate(OFFSETS):
-        np.add.at(context[k], row[at + o], dh)
+        held = np.zeros((CLASSES + 1, len(at)), dh.dtype)
+        held[row[at + o], np.arange(len(at))] = 1
+        context[k] = held @ dh
     return {"context": context, "hidden": dh.sum(0), "out": hidden.T @ dz, "bias": dz.sum(0)}
 
 
 def learn(w: dict[str, np.ndarray], squares: dict[str, np.ndarray], row: np.ndarray, at: np.ndarray,
           rate: float) -> None:
-    """Adagrad steps over the masked places ``at``, in place."""
+    """Adagrad steps over the places ``at``, in place."""
     for i in range(0, len(at), STEP):
         for k, g in gradients(w, row, at[i : i + STEP]).items():
             squares[k] += g * g
             w[k] -= rate * g / np.sqrt(squares[k] + 1e-8)
 
 
-def train(encoded: DataFrame, vocab: Vocabulary, rounds: int = 2, masked: float = 0.1, rate: float = 0.1) -> dict:
-    """Weights after ``rounds`` passes over all documents, each on a new random ``masked`` share of every task's words."""
+def targets(docs: list[bytes], n: int, rounds: int) -> np.ndarray:
+    """Whether each word of the documents is a target in round ``n``: dealt by its place in the document, once each."""
+    return np.concatenate([np.arange(len(d) // 2) % rounds == n for d in docs])
+
+
+def train(encoded: DataFrame, vocab: Vocabulary, rounds: int = 2, rate: float = 0.1) -> dict:
+    """Weights after ``rounds`` passes over all documents, which share out the words as targets."""
     weights = initial()
     size = sum(v.size for v in weights.values())
     for n in range(rounds):
@@ -187,9 +195,10 @@ def train(encoded: DataFrame, vocab: Vocabulary, rounds: int = 2, masked: float
             w, squares = {k: v.copy() for k, v in start.items()}, {k: np.full_like(v, 1e-3) for k, v in start.items()}
             seen = 0
             for batch in pieces(batches, "words", 1 << 21):
-                row, at, codes = lay_out(batch.column("words").to_pylist(), vocab.of)
+                docs = batch.column("words").to_pylist()
+                row, at, codes = lay_out(docs, vocab.of)
                 rng = np.random.default_rng([n, len(at), int(codes[:64].sum())])
-                at = rng.permutation(at[rng.random(len(at)) < masked])
+                at = rng.permutation(at[targets(docs, n, rounds)])
                 learn(w, squares, row, at, rate)
                 seen += len(at)
             if seen:

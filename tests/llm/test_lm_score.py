@@ -54,6 +54,11 @@ def test_probabilities_of_all_words_add_up():
     assert (classes[vocab.of] * np.exp(vocab.within)).sum() == pytest.approx(1)
 
 
+def test_every_word_is_a_target_once():
+    docs = [bytes(2 * n) for n in (0, 1, 2, 7, 1000)]
+    assert (sum(lm_score.targets(docs, n, 3).astype(int) for n in range(3)) == 1).all()
+
+
 def test_fluent_text_scores_above_shuffled_text(spark):
     rng = random.Random(6)
     parts = [["the", "a"], ["small", "old", "red"], ["dog", "house", "tree"], ["sees", "hides"], ["us.", "them."]]
