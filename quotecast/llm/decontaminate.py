@@ -6,6 +6,9 @@ one piece untouched in every such occurrence (pigeonhole), so exact hits of the
 pieces, found by one automaton in one pass over the text, miss nothing. Around
 each hit, Myers' bit-parallel algorithm computes the edit distance of the whole item.
 
+With edits, a short item would be found in unrelated text, so short ones must occur
+as they are, and not inside a longer word.
+
 Texts are compared in lower case with white space collapsed.
 """
 
@@ -50,14 +53,20 @@ def best_distance(masks: dict[str, int], length: int, text: str) -> int:
     return best
 
 
+def inside_word(text: str, i: int) -> bool:
+    """Whether the characters on both sides of place ``i`` belong to one word."""
+    return 0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum()
+
+
 class Items:
-    """A block of benchmark items, ready to be searched for."""
+    """A block of benchmark items, ready to be searched for; those under ``min_chars`` characters without edits."""
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
+    def __init__(self, items: list[tuple[int, str]], error_share: float, min_chars: int):
+        self.min_chars = min_chars
         pieces: dict[str, list[tuple[int, int]]] = {}
         self.items = []
         for n, (item_id, text) in enumerate(items):
-            errors = int(len(text) * error_share)
+            errors = int(len(text) * error_share) if len(text) >= min_chars else 0
             masks: dict[str, int] = {}
             for i, c in enumerate(text):
                 masks[c] = masks.get(c, 0) | 1 << i
@@ -73,10 +82,15 @@ class Items:
     def matches(self, text: str) -> list[tuple[int, int]]:
         """(item_id, distance) of every item within its errors somewhere in ``text``."""
         starts: dict[int, list[int]] = {}
+        short = set()
         for end, places in self.automaton.iter(text):
             for n, piece_end in places:
-                starts.setdefault(n, []).append(end + 1 - piece_end)
-        found = []
+                start = end + 1 - piece_end
+                if self.items[n][1] >= self.min_chars:
+                    starts.setdefault(n, []).append(start)
+                elif n not in short and not inside_word(text, start) and not inside_word(text, end + 1):
+                    short.add(n)
+        found = [(self.items[n][0], 0) for n in sorted(short)]
         for n, places in starts.items():
             item_id, length, errors, masks = self.items[n]
             best, done = errors + 1, -1
@@ -112,8 +126,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
     """Occurrences of ``benchmark`` items (``item_id``, ``text``) in whole ``docs`` texts (``doc_id``, ``text``).
 
     One row per document row and item found: ``doc_id``, ``item_id`` and the
-    least edit ``distance``. Items under ``min_chars`` characters identify nothing
-    and are left out, null and empty ones with them; repeated items each match.
+    least edit ``distance``. Items under ``min_chars`` characters match only as they
+    are, between word boundaries. Items without a letter or digit are left out, null
+    and empty ones with them; repeated items each match.
     Documents without a text match nothing, and a null doc_id is returned as it
     is. A benchmark over ``block_chars`` characters is searched block by block,
     each in its own pass over the documents.
@@ -124,7 +139,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
 
     def search(block: list[tuple[int, str]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = Items(block, error_share)
+            known = Items(block, error_share, min_chars)
             for batch in batches:
                 out = [(d.as_py(), *m) for d, t in zip(*batch.columns) if t.is_valid
                        for m in known.matches(plain(t.as_py()))]
@@ -136,7 +151,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
 
     found = None
     for block in _blocks(items, block_chars):
-        block = [(i, p) for i, t in block if len(p := plain(t)) >= min_chars]
+        block = [(i, p) for i, t in block if any(map(str.isalnum, p := plain(t)))]
         if block:
             found = search(block) if found is None else found.unionAll(search(block))
     if found is None:
