@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotecast.llm import (decontaminate, line_dedup, lm_score, mixing, quality_model, quality_rules, secrets, simhash,
-                           token_files, web_archive)
+from quotecast.llm import (collocations, decontaminate, line_dedup, lm_score, mixing, page_text, quality_model,
+                           quality_rules, secrets, simhash, source_audit, token_files, web_archive)
 from quotecast.session import job_dir
 
 
@@ -73,3 +73,18 @@ def fluency_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its quality score, learned from the quality labels that are not held out."""
     return quality_model.score(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source of a language lies from the others, and the ten terms that most set it apart."""
+    return source_audit.divergence(read(spark, root, "documents"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract(read(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most firmly."""
+    return collocations.collocations(read(spark, root, "documents"))
