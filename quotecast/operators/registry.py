@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotecast.functions import is_usable
@@ -129,6 +129,31 @@ def promotion(runs: DataFrame, versions: DataFrame, limit: float = 600.0) -> Dat
     return new_rows.unionByName(archived)
 
 
+def replay(runs: DataFrame, limit: float = 600.0) -> DataFrame:
+    """The registry as if :func:`promotion` had run after every training batch, from an empty one on.
+
+    After each batch, a series whose best run so far passes the gate gets a version, even if nothing changed.
+    The best run so far is a running minimum, and only a strictly lower RMSE is promoted, so the version in
+    Production at the end is the first with the lowest RMSE. A series' window has one row per batch at most.
+    """
+    batches = runs.agg(F.sort_array(F.collect_set("batch_id"))).scalar()
+    by_batch = Window.partitionBy("series_id").orderBy("batch_id")
+    order = F.struct("rmse", (-F.col("batch_id")).alias("newest"), "run_id")
+    won = scored_runs(runs).groupBy("series_id", "batch_id").agg(F.min(order).alias("won"))
+    # a series' best run stands until the next batch that trained it
+    first = F.array_position(batches, F.col("batch_id"))
+    until = F.coalesce(F.array_position(batches, F.lead("batch_id").over(by_batch)), F.size(batches) + 1)
+    best = won.select("series_id", "batch_id", F.min("won").over(by_batch).alias("best"), F.slice(
+        batches, first.cast("int"), (until - first).cast("int")).alias("stands"))
+    versions = best.where(passes_gate("best.rmse", limit)).select(
+        "series_id", F.explode("stands").alias("batch_id"), "best.run_id", "best.rmse")
+    versions = versions.withColumn("version", F.row_number().over(by_batch))
+    live = F.min(F.struct("rmse", "version")).over(Window.partitionBy("series_id"))["version"]
+    return versions.select(
+        model_name("series_id").alias("name"), "version", "series_id", "batch_id", "run_id",
+        F.when(F.col("version") == live, PRODUCTION).otherwise(ARCHIVED).alias("stage"))
+
+
 def default_rollback_targets(versions: DataFrame) -> DataFrame:
     """Per name with a Production version: its greatest Archived version below the greatest Production one."""
     live = production_versions(versions).groupBy("name").agg(F.max("version").alias("_live"))

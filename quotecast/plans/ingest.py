@@ -58,3 +58,19 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], schemas.LANDED)
     return tables.read_parquet(spark, path, schema).select(*[f.name for f in schemas.LANDED.fields])
 
+
+def landing_repair(spark: SparkSession, root: str, codes: Sequence[str] = DEFAULT_CODES, out: str | None = None) -> DataFrame:
+    """Land the quotes that archived feed documents hold but that were never landed, and return them.
+
+    Landed are the rows of ``raw_quotes`` and those of the landing at ``out``, to which the missing
+    ones are added: a second run with the same ``out`` finds and adds none.
+    """
+    path, work = out_dir(spark, out, "landing"), out_dir(spark, None, "landing_repair")
+    tables.overwrite(feed_xml.parse_fetches(table(spark, root, "feed_payloads"), codes), f"{work}/fetches")
+    archived, _ = landing.split_fetches(tables.read_parquet(spark, f"{work}/fetches"))
+    landed = table(spark, root, "raw_quotes").select("series_id", "date").unionByName(
+        read_landing(spark, path).select("series_id", "date"))
+    tables.overwrite(landing.never_landed(archived, landed), f"{work}/missing")
+    missing = tables.read_parquet(spark, f"{work}/missing")
+    landing.append_missing(missing, path)
+    return missing.select(*[f.name for f in schemas.LANDED.fields])

@@ -442,6 +442,22 @@ SELECT series_id, date, issued_on, step, forecast, previous_forecast, previous_i
             THEN NULL ELSE forecast - previous_forecast END AS drift
 FROM lagged"""
 
+# Every series at every batch, its best run so far, and the first version with the lowest error in Production.
+REGISTRY_REPLAY_SQL = """
+WITH batches AS (SELECT DISTINCT batch_id FROM model_runs),
+so_far AS (
+  SELECT r.series_id, b.batch_id, r.run_id, r.rmse,
+         row_number() OVER (PARTITION BY r.series_id, b.batch_id ORDER BY r.rmse, r.batch_id DESC, r.run_id) AS place
+  FROM batches b JOIN model_runs r ON r.batch_id <= b.batch_id
+  WHERE r.rmse IS NOT NULL AND NOT isnan(r.rmse)),
+versions AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY batch_id) AS version,
+         row_number() OVER (PARTITION BY series_id ORDER BY rmse, batch_id) AS merit
+  FROM so_far WHERE place = 1 AND rmse <= 600)
+SELECT 'forecast/' || series_id AS name, version, series_id, batch_id, run_id,
+       CASE WHEN merit = 1 THEN 'Production' ELSE 'Archived' END AS stage
+FROM versions"""
+
 ORACLES: dict[str, str] = {
     "history_build": HISTORY_BUILD_SQL,
     "history_catch_up": HISTORY_BUILD_SQL,
@@ -478,6 +494,7 @@ ORACLES: dict[str, str] = {
     "registry_checks": REGISTRY_CHECKS_SQL,
     "promotion": PROMOTION_SQL,
     "model_rollback": MODEL_ROLLBACK_SQL,
+    "registry_replay": REGISTRY_REPLAY_SQL,
     "serve_moving_average": SERVE_MOVING_AVERAGE_SQL,
     "holdout_split": HOLDOUT_SPLIT_SQL,
     "lag_features": LAG_FEATURES_SQL,

@@ -55,6 +55,14 @@ def promotion(spark: SparkSession, root: str, limit: float = 600.0, out: str | N
     return written
 
 
+def registry_replay(spark: SparkSession, root: str, limit: float = 600.0, out: str | None = None) -> DataFrame:
+    """Rebuild the registry from the tracked runs alone; writes it as a snapshot of its own and returns it."""
+    path = out_dir(spark, out, "model_versions")
+    rebuilt = registry.replay(table(spark, root, "model_runs"), limit)
+    tables.overwrite(rebuilt.withColumn("created_at", F.current_timestamp()), path)
+    return tables.read_parquet(spark, path).drop("created_at")
+
+
 def production_lookup(spark: SparkSession, root: str) -> DataFrame:
     return registry.production_lookup(table(spark, root, "model_versions"), table(spark, root, "model_runs"))
 

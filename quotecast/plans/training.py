@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotecast import schemas
-from quotecast.operators import boosted_trees, features, forecasters, metrics, registry
+from quotecast.operators import backtest, boosted_trees, features, forecasters, metrics, registry
 from quotecast.plans.common import DEFAULT_AS_OF, history, out_dir, recent, table
 from quotecast.sources import tables
 
@@ -104,6 +105,21 @@ def model_comparison(spark: SparkSession, root: str, as_of: str | dt.date = DEFA
     )
 
 
+BACKTEST_ORIGINS = ("2026-09-06", "2026-10-04", "2026-11-01", "2026-12-06")
+
+
+def walk_forward_backtest(spark: SparkSession, root: str, origins: Sequence[str | dt.date] = BACKTEST_ORIGINS,
+                          tree_params: boosted_trees.TreeParams = boosted_trees.TreeParams()) -> DataFrame:
+    """Errors of all three forecasters on the 14 quotes after each past ``origin``, fitted to what was known then.
+
+    The training rows are written once and read by each forecaster.
+    """
+    path = out_dir(spark, None, "backtest")
+    tables.overwrite(backtest.walk_forward_rows(table(spark, root, "raw_quotes"), origins), path)
+    scored = compare(backtest.walk_forward_forecasts(tables.read_parquet(spark, path), tree_params))
+    return backtest.split_origin(scored).select("origin", "series_id", "model", "model_order", "rmse", "mae", "best")
+
+
 def weekly_training(spark: SparkSession, root: str, batch_id: int = 2026122709, limit: float = 500.0,
                     as_of: str | dt.date = DEFAULT_AS_OF, out: str | None = None,
                     tree_params: boosted_trees.TreeParams = boosted_trees.TreeParams()) -> DataFrame:

@@ -2,63 +2,56 @@
 
 A document is XML whose root holds ``Record`` elements with attributes
 ``Date`` (dd.MM.yyyy) and ``Code`` and child elements ``Buy`` and ``Sell``
-holding decimal-comma numbers. Parsing is Spark's ``from_xml`` with a declared
-schema: one row per fetch, no shuffle. Validation uses higher-order array
-functions on the parsed ``Record`` array, so a fetch is accepted or set aside
+holding decimal-comma numbers. A strict parser reads each document once and
+gives its records as an array: one row per fetch, no shuffle. Validation uses
+higher-order array functions on that array, so a fetch is accepted or set aside
 whole without exploding it first.
 
-Before that, a strict parser reads the whole body: text or a second root behind
-the root element, an undefined entity or a byte that its declared encoding does
-not have make a document malformed.
+Names count exactly as written. A document may declare and use entities of its own; one
+that expands them beyond the parser's limit is malformed, as is one with text or a second
+root behind the root element, an undefined entity, or a byte that its declared encoding does not have.
 """
 
 from __future__ import annotations
 
-import codecs
 from collections.abc import Sequence
-from xml.parsers import expat
+from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from quotecast.session import ship_package
 
-RECORD_SCHEMA = (
-    "Record array<struct<_Date:string,_Code:string,Buy:string,Sell:string>>, _corrupt_record string"
-)
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-               "ignoreSurroundingSpaces": "false"}
+FIELDS = ("Date", "Code", "Buy", "Sell")
+RECORDS = ArrayType(StructType([StructField(name, StringType()) for name in FIELDS]))
+RECORDS_ARROW = pa.list_(pa.struct([(name, pa.string()) for name in FIELDS]))
 DEFAULT_CODES = ("1",)
 _NUMBER = r"^-?[0-9]+(,[0-9]+)?$"
 _DATE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
 _SPACE = r"(?U)^\s+|\s+$"
 
 
-def document_text(body: bytes | None) -> str | None:
-    """The text of a well-formed XML document by its declared encoding; null for any other body."""
+def document_records(body: bytes | None) -> list[dict[str, str | None]] | None:
+    """The ``Record`` elements of a well-formed document; null for any other body.
+
+    A missing attribute or element is null, an empty element an empty text.
+    """
     if body is None:
         return None
-    encoding = "utf-16" if body[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE) else "utf-8-sig"
-
-    def declared(_version: str, name: str | None, _standalone: int) -> None:
-        nonlocal encoding
-        if name and encoding != "utf-16" and name.lower() not in ("utf-8", "utf8"):
-            encoding = name
-
-    parser = expat.ParserCreate()
-    parser.XmlDeclHandler = declared
     try:
-        parser.Parse(body, True)
-        return body.decode(encoding)
-    except (expat.ExpatError, LookupError, ValueError):
+        root = ElementTree.fromstring(body)
+    except (ElementTree.ParseError, LookupError, ValueError):
         return None
+    return [{"Date": r.get("Date"), "Code": r.get("Code"),
+             **{name: None if (e := r.find(name)) is None else e.text or "" for name in ("Buy", "Sell")}}
+            for r in root.findall("Record")]
 
 
-@F.pandas_udf(StringType())
-def decode_payload(payload: pd.Series) -> pd.Series:
-    return payload.map(document_text, na_action="ignore").astype(object)
+@F.arrow_udf(RECORDS)
+def read_documents(payload: pa.Array) -> pa.Array:
+    return pa.array([document_records(body) for body in payload.to_pylist()], RECORDS_ARROW)
 
 
 def _trim(c: Column) -> Column:
@@ -66,7 +59,7 @@ def _trim(c: Column) -> Column:
 
 
 def _bad_record(r: Column) -> Column:
-    buy, sell, date = _trim(r["Buy"]), _trim(r["Sell"]), r["_Date"]
+    buy, sell, date = _trim(r["Buy"]), _trim(r["Sell"]), r["Date"]
     good_date = date.rlike(_DATE) & F.try_to_date(date, "dd.MM.yyyy").isNotNull()
     ok = date.isNotNull() & buy.isNotNull() & sell.isNotNull() & good_date & buy.rlike(_NUMBER) & sell.rlike(_NUMBER)
     return ~F.coalesce(ok, F.lit(False))
@@ -98,18 +91,15 @@ def parse_fetches(payloads: DataFrame, codes: Sequence[str] = DEFAULT_CODES) ->
     """
     ship_package(payloads.sparkSession)
     code_arr = F.array(*[F.lit(str(c)) for c in codes])
-    text = decode_payload(F.col("payload"))
     parsed = spread_documents(payloads.where(F.col("status") == 200)).select(
-        "fetch_id", "provider", "load_date", "fetched_at",
-        text.alias("_text"),
-    ).withColumn("_x", F.when(F.col("_text").isNotNull(), F.from_xml("_text", RECORD_SCHEMA, XML_OPTIONS)))
-    kept = F.filter(F.coalesce(F.col("_x.Record"), F.array()), lambda r: F.array_contains(code_arr, r["_Code"]))
-    malformed = F.col("_text").isNull() | F.col("_x").isNull() | F.col("_x._corrupt_record").isNotNull()
+        "fetch_id", "provider", "load_date", "fetched_at", read_documents("payload").alias("_records"))
+    kept = F.filter(F.coalesce("_records", F.array()), lambda r: F.array_contains(code_arr, r["Code"]))
+    malformed = F.col("_records").isNull()
     reason = (F.when(malformed, F.lit("malformed"))
               .when(F.exists("_kept", _bad_record), F.lit("bad_record")))
     records = F.transform("_kept", lambda r: F.struct(
-        F.concat(F.col("provider"), F.lit("."), r["_Code"]).alias("series_id"),
-        F.try_to_date(r["_Date"], "dd.MM.yyyy").alias("date"),
+        F.concat(F.col("provider"), F.lit("."), r["Code"]).alias("series_id"),
+        F.try_to_date(r["Date"], "dd.MM.yyyy").alias("date"),
         _number(r["Buy"]).alias("buy_price"),
         _number(r["Sell"]).alias("sell_price"),
     ))
@@ -138,14 +128,14 @@ def feed_rejects(payloads: DataFrame, codes: Sequence[str] = DEFAULT_CODES) -> D
 def latest_good_fetch(fetches: DataFrame) -> DataFrame:
     """Per provider and load day, the latest fetch that parsed and yielded rows.
 
-    ``max_by`` is an aggregate with map-side partials, so a provider day that
-    was fetched very many times still reduces within each map task.
+    The fetch is chosen on its keys alone: ``max_by`` is an aggregate with
+    map-side partials, so a provider day that was fetched very many times still
+    reduces within each map task. The records join only for the chosen fetches.
     """
     good = fetches.where(F.col("reason").isNull() & (F.size("records") > 0))
-    order = F.struct("fetched_at", "fetch_id")
-    return good.groupBy("provider", "load_date").agg(
-        F.max_by(F.struct("fetch_id", "fetched_at", "records"), order).alias("w")
-    ).select("provider", "load_date", "w.fetch_id", "w.fetched_at", "w.records")
+    chosen = good.groupBy("provider", "load_date").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
+    return good.join(chosen, ["provider", "load_date", "fetch_id"], "left_semi").select(
+        "provider", "load_date", "fetch_id", "fetched_at", "records")
 
 
 def landed_rows(chosen: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotecast.session import job_dir
 from quotecast.sources import feed_xml, tables
@@ -42,3 +43,18 @@ def land_raw_quotes(feed_payloads: DataFrame, landing_root: str, quarantine_root
     rows, rejects = split_fetches(tables.read_parquet(spark, parsed))
     write_landing(rows, landing_root)
     tables.replace_partitions(rejects, quarantine_root, ["load_date", "provider"], spread=True)
+
+
+def never_landed(archived: DataFrame, landed: DataFrame) -> DataFrame:
+    """The ``archived`` rows whose series and day have no landed row, whatever its price or load day.
+
+    Archived rows that repeat are all kept. Only landed rows of the archive's span are read.
+    """
+    first, last = archived.agg(F.min("date"), F.max("date")).first()
+    span = landed.where(F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return archived.join(span.select("series_id", "date"), ["series_id", "date"], "left_anti")
+
+
+def append_missing(rows: DataFrame, root: str) -> None:
+    """Add ``rows`` to the landing of their load day and provider as further files; landed files stay as they are."""
+    tables.append(rows, root, partition_by=PARTITIONS, sort_by=["series_id", "date"], compression="gzip", spread=True)

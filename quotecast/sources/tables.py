@@ -86,13 +86,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], *,
 
 
 def append(df: DataFrame, path: str, *, partition_by: list[str] | None = None,
-           sort_by: list[str] | None = None, spread: bool = False) -> None:
+           sort_by: list[str] | None = None, compression: str = "snappy", spread: bool = False) -> None:
     """Append rows to the table at ``path``, creating it when absent."""
     if partition_by and spread:
         df = spread_partitions(df, partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    writer = df.write.mode("append")
+    writer = df.write.mode("append").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

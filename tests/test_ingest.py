@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotecast.plans import ingest
 from quotecast.sources import feed_fetch, feed_xml, landing, tables
 from tests.compare import diff_rows
+from tests.conftest import raw_rows
 
 PAYLOADS = "fetch_id bigint, provider string, load_date date, fetched_at timestamp, status int, payload binary"
 
@@ -49,6 +50,50 @@ def test_documents_to_rows_and_rejects(spark):
     assert sorted(r.fetch_id for r in feed_xml.parse_feed_payloads(df, codes=["2"]).collect()) == [1, 6]
 
 
+def test_names_count_exactly_and_documents_may_use_their_own_entities(spark):
+    entity = '<!DOCTYPE Quotes [<!ENTITY price "5900,25">%s]>\n<Quotes>'
+    bomb = '<!ENTITY a0 "1234567890">' + "".join(f'<!ENTITY a{i} "{f"&a{i - 1};" * 10}">' for i in range(1, 10))
+    bodies = {1: GOOD.replace("Buy>", "buy>"), 2: GOOD.replace("Record", "record"), 3: GOOD.replace("Code=", "code="),
+              4: GOOD.replace("5900,25", "&price;").replace("<Quotes>", entity % ""),
+              5: GOOD.replace("5900,25", "&a9;").replace("<Quotes>", entity % bomb),
+              6: GOOD.replace("5900,25", "&price;")}
+    df = fetches(spark, [(i, f"p{i}", "2024-01-09", "2024-01-09 05:00:00", 200, x.encode()) for i, x in bodies.items()])
+    assert [(r.series_id, r.buy_price) for r in feed_xml.parse_feed_payloads(df).collect()] == [("p4.1", 5900.25)]
+    assert {r.fetch_id: r.reason for r in feed_xml.feed_rejects(df).collect()} == {
+        1: "bad_record", 5: "malformed", 6: "malformed"}
+    assert [r.series_id for r in landing.land_rows(df)[0].collect()] == ["p4.1"]
+
+
+def test_repair_lands_what_documents_hold_and_the_landing_lacks(spark, scratch):
+    record = '<Record Date="08.01.2024" Code="1"><Buy>1</Buy><Sell>2</Sell></Record>'
+    twice = GOOD.replace("<Quotes>", f"<Quotes>{record}{record}")
+    payloads = fetches(spark, [
+        (1, "p", "2024-01-09", "2024-01-09 05:00:00", 200, twice.encode()),
+        (2, "P", "2024-01-09", "2024-01-09 05:00:00", 200, GOOD.encode()),
+        (3, "q", "2024-01-10", "2024-01-10 05:00:00", 200, GOOD.encode()),
+        (4, "q", "2024-01-11", "2024-01-11 05:00:00", 200, GOOD.encode()),
+        (5, "r", "2024-01-11", "2024-01-11 05:00:00", 200, b"<Quotes>"),
+    ])
+    raw = raw_rows(spark, [("p.1", "2024-02-01", "2024-01-09", None, None, "2024-02-01 05:00:00"),
+                           ("p.1", "2024-01-09", "2023-01-08", 1.0, 2.0, "2024-01-09 05:00:00")])
+    payloads.write.parquet(f"{scratch}/in/feed_payloads.parquet")
+    raw.write.parquet(f"{scratch}/in/raw_quotes.parquet")
+    out = f"{scratch}/landing"
+    ingest.land_raw_quotes(spark, f"{scratch}/in", codes=["2"], out=scratch)  # an earlier landing in other folders
+    first = sorted((r.series_id, str(r.load_date), str(r.date), r.buy_price)
+                   for r in ingest.landing_repair(spark, f"{scratch}/in", out=out).collect())
+    assert first == [("P.1", "2024-01-09", "2024-01-09", 5900.25), ("p.1", "2024-01-09", "2024-01-08", 1.0),
+                     ("p.1", "2024-01-09", "2024-01-08", 1.0), ("q.1", "2024-01-10", "2024-01-09", 5900.25),
+                     ("q.1", "2024-01-11", "2024-01-09", 5900.25)]
+    files = set(glob.glob(f"{out}/*/*/*.parquet"))
+    assert len(files) == 4
+    assert ingest.landing_repair(spark, f"{scratch}/in", out=out).count() == 0
+    assert set(glob.glob(f"{out}/*/*/*.parquet")) == files and ingest.read_landing(spark, out).count() == 5
+    # the landing of another code is joined by this one's rows in the same folders
+    assert ingest.landing_repair(spark, f"{scratch}/in", out=f"{scratch}/raw").count() == 5
+    assert ingest.read_landing(spark, f"{scratch}/raw").count() == 9
+
+
 def _strict_parse(pdf, code="1"):
     """Brute force: the standard library's strict XML parser, one document at a time."""
     rows, rejects = [], {}

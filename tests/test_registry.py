@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from quotecast.operators import registry
@@ -111,3 +113,22 @@ def test_promotion_and_rollback_leave_one_live_version_per_changed_name(spark, d
         live = (after.join(promoted, "name", "left_semi").where("stage = 'Production'")
                 .groupBy("name").count().collect())
         assert live and all(row["count"] == 1 for row in live)
+
+
+def test_replay_equals_promoting_after_every_batch(spark):
+    """The job runs once; here promotion itself runs batch by batch and its changes are applied."""
+    rng = random.Random(6)
+    rows = [(f"r{i:03}", rng.choice([3, 5, 9, 11, 20]), rng.choice("abcdefgh"), rng.choice(list(registry.MODEL_ORDER)),
+             rng.choice([None, float("nan"), 2.0, 3.0, 3.0, 5.0, 600.0, 601.0, 700.0])) for i in range(70)]
+    rows += [("x1", 9, "never", "sarima", 600.5), ("x2", 3, "first", "sarima", 600.0)]
+    tracked = runs(spark, rows).repartition(3)
+    state: dict[tuple[str, int], list] = {}
+    for batch in sorted({r[1] for r in rows}):
+        known = versions(spark, [(name.removeprefix("forecast/"), v, x[1], x[2]) for (name, v), x in state.items()])
+        for c in registry.promotion(tracked.where(f"batch_id <= {batch}"), known).collect():
+            state.setdefault((c.name, c.version), [batch, c.run_id, None])[2] = c.stage
+    got = registry.replay(tracked).collect()
+    assert {(r.name, r.version): [r.batch_id, r.run_id, r.stage] for r in got} == state
+    assert len(got) == len(state) and all(r.name == f"forecast/{r.series_id}" for r in got)
+    live = [r.name for r in got if r.stage == registry.PRODUCTION]
+    assert len(live) == len(set(live)) == len({r.name for r in got})
