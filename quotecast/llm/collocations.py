@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -73,11 +73,12 @@ def dictionary(docs: DataFrame, longest: int) -> DataFrame:
     return texts.mapInArrow(cut, "lang string, chunk binary").groupBy("lang", "chunk").agg(F.count("*").alias("times"))
 
 
-def _count(chunks: DataFrame, finder: Callable[[], Callable[[list[bytes], int], Iterator[bytes]]]) -> DataFrame:
-    """``lang``, ``phrase`` and its weighted number ``f`` over all chunks.
+# Finds phrases in a row of words, given the words' codes and whether a phrase may begin at each and include it.
+Finder = Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray], Iterable[bytes]]
 
-    ``finder`` runs once a task and returns what lists a chunk's phrases, given its words and the lang's code.
-    """
+
+def _count(chunks: DataFrame, overlap: int, find: Finder) -> DataFrame:
+    """``lang``, ``phrase`` and its weighted number ``f`` of all that ``find`` gives for the chunks."""
     def rows(counts):
         for (lang, times), found in counts.items():
             keys = list(found)
@@ -86,10 +87,22 @@ def _count(chunks: DataFrame, finder: Callable[[], Callable[[list[bytes], int],
                  pa.array([n * times for n in found.values()], pa.int64())], ["lang", "phrase", "f"])
 
     def count(batches):
-        phrases, counts = finder(), defaultdict(Counter)
+        counts = defaultdict(Counter)
         for batch in batches:
+            alike = defaultdict(list)
             for lang, chunk, times in zip(*(c.to_pylist() for c in batch.columns)):
-                counts[lang, times].update(phrases(chunk.split(b" "), zlib.crc32(f"{lang} ".encode())))
+                alike[lang, times].append(chunk)
+            for (lang, times), found in alike.items():
+                # chunks that occur equally often are read as one row of words; no phrase leaves its chunk,
+                # because none begins in the last words
+                row = b" ".join(found).split(b" ")
+                begins = np.ones(len(row), bool)
+                ends = np.cumsum([c.count(b" ") + 1 for c in found])
+                for i in range(1, overlap + 1):
+                    begins[ends - i] = False
+                codes = np.fromiter(map(zlib.crc32, row), np.int64, len(row)) ^ zlib.crc32(lang.encode())
+                real = ~np.fromiter(map(END.__eq__, row), bool, len(row))
+                counts[lang, times].update(find(row, codes, begins & real, real))
             if sum(map(len, counts.values())) > HELD:
                 yield from rows(counts)
                 counts.clear()
@@ -99,9 +112,17 @@ def _count(chunks: DataFrame, finder: Callable[[], Callable[[list[bytes], int],
             .groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
 
 
-def _bitmap(frequent: DataFrame, bits: int) -> np.ndarray:
-    """A bitmap of 2**bits positions (8 MB for 26) with those of the frequent phrases set."""
-    place = F.crc32(F.concat_ws(" ", "lang", "phrase").cast("binary")) % (1 << bits)
+# A phrase's place in a bitmap: its words' codes, each times the next power of this, summed.
+_STEP = 40503
+
+
+def _bitmap(frequent: DataFrame, size: int, bits: int) -> np.ndarray:
+    """A bitmap of 2**bits positions (8 MB for 26) with those of the frequent phrases of ``size`` words set."""
+    parts, lang = F.split("phrase", " ", -1), F.crc32(F.col("lang").cast("binary"))
+    place = F.lit(0).cast("long")
+    for i in range(size):
+        place = place * _STEP + F.crc32(parts[i].cast("binary")).bitwiseXOR(lang)
+    place = place % (1 << bits)
     rows = frequent.groupBy((place / 32768).cast("int").alias("part")).agg(
         F.bitmap_construct_agg(place % 32768).alias("bits"))
     whole = np.zeros((1 << bits) // 8, np.uint8)
@@ -110,13 +131,9 @@ def _bitmap(frequent: DataFrame, bits: int) -> np.ndarray:
     return whole
 
 
-def _tester(bitmap: np.ndarray, bits: int) -> Callable[[bytes, int], bool]:
-    """Whether a phrase of a language may be frequent."""
-    @lru_cache(1 << 18)
-    def test(phrase: bytes, code: int) -> bool:
-        place = zlib.crc32(phrase, code) % (1 << bits)
-        return bool(bitmap[place >> 3] >> (place & 7) & 1)
-    return test
+def _known(bitmap: np.ndarray, places: np.ndarray, bits: int) -> np.ndarray:
+    places = places % (1 << bits)
+    return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, longest: int = 4, bits: int = 26) -> tuple[DataFrame, DataFrame]:
@@ -126,40 +143,30 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int = 4, bits: in
     overlap = longest - 1
     chunks = stored(dictionary(docs, longest), "chunks")
 
-    def singles():
-        return lambda found, code: (w for w in found[:len(found) - overlap] if w != END)
+    def singles(row, codes, begins, real):
+        return compress(row, begins.tolist())
 
-    counted = stored(_count(chunks, singles), "words")
+    counted = stored(_count(chunks, overlap, singles), "words")
     totals = counted.groupBy("lang").agg(F.sum("f").alias("n"))
     levels = [counted.where(F.col("f") >= min_count)]
-    frequent_words = spark.sparkContext.broadcast(_bitmap(levels[0], bits))
+    frequent_words = spark.sparkContext.broadcast(_bitmap(levels[0], 1, bits))
 
-    def pairs():
-        test = _tester(frequent_words.value, bits)
+    def pairs(row, codes, begins, real):
+        known = real & _known(frequent_words.value, codes, bits)
+        return (row[i] + b" " + row[i + 1] for i in np.flatnonzero((begins & known)[:-1] & known[1:]).tolist())
 
-        def find(found, code):
-            known = [w != END and test(w, code) for w in found[:len(found) - overlap + 1]]
-            return (found[i] + b" " + found[i + 1] for i in range(len(known) - 1) if known[i] and known[i + 1])
-        return find
-
-    levels.append(stored(_count(chunks, pairs).where(F.col("f") >= min_count), "pairs"))
+    levels.append(stored(_count(chunks, overlap, pairs).where(F.col("f") >= min_count), "pairs"))
     if longest > 2:
-        frequent_pairs = spark.sparkContext.broadcast(_bitmap(levels[1], bits))
-
-        def longer():
-            test = _tester(frequent_pairs.value, bits)
-
-            def find(found, code):
-                known = [END not in pair and test(b" ".join(pair), code) for pair in zip(found, found[1:])]
-                for i in range(len(found) - overlap):
-                    n = 1
-                    while n < longest and known[i + n - 1]:
-                        n += 1
-                        if n > 2:
-                            yield b" ".join(found[i:i + n])
-            return find
-
-        levels.append(stored(_count(chunks, longer).where(F.col("f") >= min_count), "phrases"))
+        frequent_pairs = spark.sparkContext.broadcast(_bitmap(levels[1], 2, bits))
+
+        def longer(row, codes, begins, real):
+            known = real[:-1] & real[1:] & _known(frequent_pairs.value, codes[:-1] * _STEP + codes[1:], bits)
+            held = begins[:-1] & known
+            for n in range(3, longest + 1):
+                held = held[:-1] & known[n - 2:]
+                yield from (b" ".join(row[i:i + n]) for i in np.flatnonzero(held).tolist())
+
+        levels.append(stored(_count(chunks, overlap, longer).where(F.col("f") >= min_count), "phrases"))
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)
