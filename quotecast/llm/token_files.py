@@ -15,6 +15,7 @@ this order is the ascending order of doc_id.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -108,16 +109,18 @@ class Segment:
 
 #: This Python worker's tokenizer, with the ids of words it met lately, in two generations.
 _MEMO: dict[str, tuple] = {}
-GENERATION = 200_000  # words
-_MARKS = ".,;:!?*#$%&|\"()[]{}<>/-+=_~^@`"
+GENERATION = 250_000  # words and parts of words
+# Words of ASCII marks, digits and Latin letters fall into groups that no token crosses. Words with an apostrophe
+# (which may begin a group of its own) or a special token ("<|...|>") stay whole.
+_PLAIN = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+")
+_GROUP = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts word by word, each distinct word once, and new words group by group.
 
-    Equal to encoding whole texts for tokenizers that drop white space and never
-    let a token reach across it. ASCII marks behind an ASCII letter or digit are
-    a token group of their own, so they are split off before the lookup.
+    Equal to encoding whole texts for tokenizers that drop white space and case and never let a
+    token reach across a space, or from letters to digits or marks.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -126,44 +129,70 @@ class WordEncoder:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             from tokenizers import Tokenizer
 
+            tokenizer = Tokenizer.from_file(tokenizer_file)
+            suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+            last = np.zeros(1 + max(tokenizer.get_vocab().values()), bool)
+            last[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
             _MEMO.clear()
-            _MEMO[tokenizer_file] = (Tokenizer.from_file(tokenizer_file), [{}, {}])
-        self.tokenizer, self.memo = _MEMO[tokenizer_file]
-
-    def lookup(self, words: set[str]) -> dict[str, bytes]:
+            _MEMO[tokenizer_file] = (tokenizer, last if suffix else None, [{}, {}])
+        self.tokenizer, self.last, self.memo = _MEMO[tokenizer_file]
+
+    def _learn(self, parts: list[str], known: dict[str, bytes], groups: bool) -> None:
+        """Encode ``parts``. Those that are one group each go many to a text, if the tokenizer marks the last token of a group."""
+        at_once = 500 if groups and self.last is not None else 1
+        texts = [parts[i : i + at_once] for i in range(0, len(parts), at_once)]
+        for some, got in zip(texts, self.tokenizer.encode_batch_fast([" ".join(t) for t in texts], add_special_tokens=False)):
+            ids = np.array(got.ids, dtype=np.uint32)
+            ends = [4 * len(ids)] if len(some) == 1 else (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            if len(ends) != len(some):
+                raise ValueError("the tokenizer splits words in other places")
+            data, start = ids.tobytes(), 0
+            for part, end in zip(some, ends):
+                known[part] = data[start:end]
+                start = end
+
+    def lookup(self, words: list[str]) -> list[bytes]:
         """Ids of each word as bytes. Words in use stay known; the others are forgotten after two generations."""
         recent, older = self.memo
-        new = []
-        for w in words:
-            if w not in recent:
-                if w in older:
-                    recent[w] = older[w]
-                else:
-                    new.append(w)
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                recent[word] = np.array(got.ids, dtype=np.uint32).tobytes()
+        out = list(map(recent.get, words))
+        new = [i for i, ids in enumerate(out) if ids is None]
+        joined: list[tuple[int, list[str]]] = []
+        groups: set[str] = set()
+        whole = []
+        for i in new:
+            word = words[i]
+            if word in older:
+                recent[word] = older[word]
+            elif word.isalpha() and word.isascii():
+                groups.add(word)
+            elif _PLAIN.fullmatch(word) and "<|" not in word:
+                parts = _GROUP.findall(word)
+                groups.update(parts)
+                if len(parts) > 1:
+                    joined.append((i, parts))
+            else:
+                whole.append(word)
+        groups.difference_update(recent.keys())
+        recent.update({part: older[part] for part in groups & older.keys()})
+        self._learn(list(groups - older.keys()), recent, groups=True)
+        self._learn(whole, recent, groups=False)
+        for i, parts in joined:
+            recent[words[i]] = b"".join([recent[p] for p in parts])
+        for i in new:
+            out[i] = recent[words[i]]
         if len(recent) > GENERATION:
             self.memo[:] = [{}, recent]
-        return recent
-
-    @staticmethod
-    def parts(word: str) -> tuple[str, str]:
-        core = word.rstrip(_MARKS)
-        # special tokens are written with marks ("<|...|>") and must stay whole
-        if core and len(core) < len(word) and core[-1].isascii() and core[-1].isalnum() and "<|" not in word:
-            return core, word[len(core) :]
-        return word, ""
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token count of each text, and the ids of all texts one after another."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        # special tokens only count in their own case
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        words = pc.ascii_split_whitespace(texts)
         per_text = np.diff(words.offsets.to_numpy())
         coded = words.flatten().dictionary_encode()
-        split = [self.parts(w) for w in coded.dictionary.to_pylist()]
-        memo = self.lookup({part for both in split for part in both})
-        ids = [memo[a] + memo[b] for a, b in split]
+        ids = self.lookup(coded.dictionary.to_pylist())
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         first = np.cumsum(size) - size

@@ -34,14 +34,14 @@ def test_any_token_is_read_without_its_neighbours(ids, rng):
         segment.token(len(ids))
 
 
-@given(st.lists(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from("aAeéhH'sTt.,<|>_ \t\ṉ́ "))),
+@given(st.lists(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from("aAeéÉß×²1hH'sTt.,<|>_ \t\ṉ́ "))),
                 max_size=5))
 @settings(max_examples=300, deadline=None)
 def test_word_by_word_equals_whole_texts(texts):
     whole = Tokenizer.from_file(PATH) if not hasattr(test_word_by_word_equals_whole_texts, "t") else None
     if whole:
         test_word_by_word_equals_whole_texts.t = whole
-    texts = [*texts, "Don't stop.'S <|endoftext|>x it's.'ll H̱"]
+    texts = [*texts, "Don't stop.'S <|endoftext|>x it's.'ll H̱", "Über-Größe: ÉTÉ42, a<b|c <|ENDOFTEXT|> x1y22..z <<|endoftext|>"]
     lengths, ids = token_files.WordEncoder(PATH).encode(pa.array(texts, pa.string()))
     want = [test_word_by_word_equals_whole_texts.t.encode(t, add_special_tokens=False).ids for t in texts]
     assert lengths.tolist() == [len(w) for w in want]
