@@ -12,6 +12,8 @@ Everything is DataFrame functions: no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,33 @@ PLACEHOLDER = r"(?i:example|placeholder|dummy|0123456789|abcdefghij)"
 FOLDER = r"(?<![^/])(?:[A-Z]?[a-z_-]*|[A-Z_-]*)/|/(?:[A-Z]?[a-z_-]*|[A-Z_-]*)$"
 
 
+SPAN = "struct<start:int,kind:int,end:int>"
+BLOCK = 128
+
+
+def _span(start: Column, kind: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"))
+
+
+def _running(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """The spans that ``step(state, item)`` gives along with the next state, without nulls.
+
+    An array grows by copying, so the items go in blocks, whose spans are put together at the end.
+    """
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def one(s: Column, x: Column) -> Column:
+        state, span = step(s["state"], x)
+        return F.struct(state.alias("state"), F.when(span.isNull(), s["spans"]).otherwise(F.concat(s["spans"], F.array(span))).alias("spans"))
+
+    def block(s: Column, at: Column) -> Column:
+        found = F.aggregate(F.slice(items, at, BLOCK), F.struct(s["state"].alias("state"), none.alias("spans")), one)
+        return let(found, lambda f: F.struct(f["state"].alias("state"), F.concat(s["blocks"], F.array(f["spans"])).alias("blocks")))
+
+    zero = F.struct(start.alias("state"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK)), zero, block, lambda s: F.flatten(s["blocks"]))
+
+
 def _spans(text: Column, pattern: str, kind: int, min_value: int = 0) -> Column:
     """Array of (start, kind, end) of the leftmost non-overlapping matches, in code points.
 
@@ -44,19 +73,20 @@ def _spans(text: Column, pattern: str, kind: int, min_value: int = 0) -> Column:
     lengths give the places. With ``min_value``, matches whose second group is shorter are dropped.
     """
     regex = F.lit(pattern)
-    found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, regex, 0).alias("hit"),
-                         F.regexp_extract_all(text, regex, 2 if min_value else 0).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("spans"))
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.length(x["gap"])
-        end = begin + F.coalesce(F.length(x["hit"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        taken = x["hit"].isNotNull() & (F.length(x["value"]) >= min_value)
-        return F.struct(end.alias("at"), F.when(taken, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+    def lengths(parts: Column) -> Column:
+        return F.transform(parts, F.length)
+
+    found = F.arrays_zip(lengths(F.split(text, pattern, -1)).alias("gap"), lengths(F.regexp_extract_all(text, regex, 0)).alias("hit"),
+                         lengths(F.regexp_extract_all(text, regex, 2 if min_value else 0)).alias("value"))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda s: s["spans"])).otherwise(start["spans"])
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        begin = at + x["gap"]
+        end = begin + F.coalesce(x["hit"], F.lit(0))
+        return end, F.when(x["value"] >= min_value, _span(begin, F.lit(kind), end))
+
+    none = F.array().cast(f"array<{SPAN}>")
+    return F.when(text.rlike(pattern), let(found, lambda f: _running(f, F.lit(0), step))).otherwise(none)
 
 
 def _hot(run: Column) -> Column:
@@ -72,38 +102,46 @@ def _hot(run: Column) -> Column:
         return F.length(window) - F.length(F.replace(window, char, F.lit("")))
 
     def scan(bits: Column) -> Column:
-        def step(s: Column, i: Column) -> Column:
-            # the window before this step is the WINDOW characters up to i - 1
-            old = F.substring(run, F.greatest(i - WINDOW, F.lit(1)), F.least(i - 1, F.lit(WINDOW)))
-            gone = F.when(i > WINDOW, F.substring(run, i - WINDOW, F.lit(1)))
-            kept = F.when(i > WINDOW, F.substring(old, 2, WINDOW)).otherwise(old)
-            new = F.substring(run, i, F.lit(1))
-            leaves = F.when(gone.isNull(), F.lit(0.0)).otherwise(
-                let(count(old, gone), lambda n: weight(n) - weight(n - 1)))
+        def step(s: Column, new: Column) -> Column:
+            i, old = s["i"] + 1, s["window"]
+            full = i > WINDOW
+            gone = F.substring(old, 1, 1)
+            kept = F.when(full, F.substring(old, 2, WINDOW)).otherwise(old)
+            leaves = F.when(full, let(count(old, gone), lambda n: weight(n) - weight(n - 1))).otherwise(F.lit(0.0))
             enters = let(count(kept, new), lambda n: weight(n + 1) - weight(n))
-            total = s["sum"] - leaves + enters
-            hot = (i >= WINDOW) & (F.log2(F.lit(WINDOW)) - total / WINDOW >= bits)
-            return F.struct(total.alias("sum"), F.when(hot, F.coalesce(s["from"], i - WINDOW)).otherwise(s["from"])
-                            .alias("from"), F.when(hot, i).otherwise(s["to"]).alias("to"))
 
-        zero = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("int").alias("from"),
-                        F.lit(None).cast("int").alias("to"))
-        return F.aggregate(F.sequence(F.lit(1), F.length(run)), zero, step)
+            def after(total: Column) -> Column:
+                hot = (i >= WINDOW) & (F.log2(F.lit(WINDOW)) - total / WINDOW >= bits)
+                return F.struct(i.alias("i"), F.concat(kept, new).alias("window"), total.alias("sum"),
+                                F.when(hot, F.coalesce(s["from"], i - WINDOW)).otherwise(s["from"]).alias("from"),
+                                F.when(hot, i).otherwise(s["to"]).alias("to"))
+            return let(s["sum"] - leaves + enters, after)
+
+        zero = F.struct(F.lit(0).alias("i"), F.lit("").alias("window"), F.lit(0.0).alias("sum"),
+                        F.lit(None).cast("int").alias("from"), F.lit(None).cast("int").alias("to"))
+        return F.aggregate(F.regexp_extract_all(run, F.lit("."), 0), zero, step)
 
     return let(limit, scan)
 
 
-def _outside(c: Column, base: Column) -> Column:
-    """The parts of candidate ``c`` between the ``base`` spans (in order of their starts) that can hold a window."""
+def _outside(candidates: Column, base: Column) -> Column:
+    """The parts of ``candidates`` outside the ``base`` spans that can hold a window.
+
+    One pass over both in order of their starts: ``at`` is the first place of the current candidate that
+    nothing covers yet, ``end`` its end, and ``covered`` the farthest end of a base span.
+    """
+    last = F.array(_span(F.lit(2**31 - 1), F.lit(3), F.lit(2**31 - 1)))
 
-    def add(s: Column, end: Column) -> Column:
-        part = F.struct(s["at"].alias("start"), F.lit(3).alias("kind"), end.alias("end"))
-        return F.when(end - s["at"] >= WINDOW, F.concat(s["parts"], F.array(part))).otherwise(s["parts"])
+    def step(s: Column, x: Column) -> tuple[Column, Column]:
+        until = F.least(x["start"], s["end"])
+        part = F.when(until - s["at"] >= WINDOW, _span(s["at"], F.lit(3), until))
+        new = x["kind"] == 3
+        covered = F.when(new, s["covered"]).otherwise(F.greatest(s["covered"], x["end"]))
+        return F.struct(F.greatest(F.when(new, x["start"]).otherwise(s["at"]), covered).alias("at"),
+                        F.when(new, x["end"]).otherwise(s["end"]).alias("end"), covered.alias("covered")), part
 
-    inside = F.filter(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    return F.aggregate(inside, F.struct(c["start"].alias("at"), none.alias("parts")), lambda s, b: F.struct(
-        F.greatest(s["at"], b["end"]).alias("at"), add(s, b["start"]).alias("parts")), lambda s: add(s, c["end"]))
+    zero = F.struct(F.lit(0).alias("at"), F.lit(0).alias("end"), F.lit(0).alias("covered"))
+    return let(F.concat(F.sort_array(F.concat(candidates, base)), last), lambda both: _running(both, zero, step))
 
 
 def _entropy_spans(text: Column, base: Column) -> Column:
@@ -118,7 +156,7 @@ def _entropy_spans(text: Column, base: Column) -> Column:
         run = F.substring(text, c["start"] + 1, c["end"] - c["start"])
         return F.when(~run.rlike(PUBLIC), let(run, lambda r: let(_hot(r), lambda h: secret(r, h))))
 
-    parts = F.flatten(F.transform(_spans(text, CANDIDATE, 3), lambda c: _outside(c, base)))
+    parts = _outside(_spans(text, CANDIDATE, 3), base)
     return F.filter(F.transform(parts, of), lambda s: s["start"].isNotNull())
 
 
