@@ -25,7 +25,7 @@ LONG = r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){20}"
 
 def _key(line: Column) -> Column:
     """64-bit key of a line without surrounding white space; odd for long lines."""
-    key = F.xxhash64(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))
+    key = F.xxhash64(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")))
     return key.bitwiseAND(F.lit(-2).cast("long")).bitwiseOR(line.rlike(LONG).cast("long"))
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 from quotecast.llm import line_dedup
@@ -52,5 +53,14 @@ def test_passages_on_few_pages_of_a_large_host(spark):
     assert sum(n for _, n in want.values()) == 4
 
 
+def test_long_white_space_takes_seconds(spark):
+    gap = f"a{' ' * 1_000_000}b"
+    start = time.monotonic()
+    rows = [(i, f"{gap}\n {gap}{i} ", "x") for i in range(4)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: f" {gap}{i} " for i in range(4)}
+    assert time.monotonic() - start < 60
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_boilerplate(spark.createDataFrame([], "text string, source string")).count() == 0
