@@ -79,11 +79,13 @@ def _levels(cells: np.ndarray) -> list[np.ndarray]:
     return levels
 
 
-def compare_rows(a: np.ndarray, b: np.ndarray, rest_a: np.ndarray, rest_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def compare_rows(a: np.ndarray, b: np.ndarray, rest_a: np.ndarray, rest_b: np.ndarray,
+                 once: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Summed distance of each row of tile ``a`` to each of ``b`` over the columns where either has a weight.
 
     Tiles hold weights, 0 where nothing was counted; ``rest_a`` and ``rest_b`` are the weights those cells stand
     for. Returns the sums and the number of columns in them; the columns left out are empty in both rows.
+    ``once`` leaves out pairs whose first row isn't above the second, for a tile compared with itself.
     """
     side = len(a)
     rows_a = rows_b = columns = np.zeros(1, np.int64)
@@ -92,13 +94,15 @@ def compare_rows(a: np.ndarray, b: np.ndarray, rest_a: np.ndarray, rest_b: np.nd
         if level:
             rows_a, rows_b, columns = ((2 * x[:, None] + q).ravel() for x, q in zip((rows_a, rows_b, columns), quarter))
         met = full_a[rows_a, columns] | full_b[rows_b, columns]
+        if once:
+            met &= rows_a <= rows_b
         rows_a, rows_b, columns = rows_a[met], rows_b[met], columns[met]
     p, q = a[rows_a, columns], b[rows_b, columns]
     p, q = np.where(p > 0, p, rest_a[rows_a]), np.where(q > 0, q, rest_b[rows_b])
-    sums, numbers = np.zeros(side * side, np.int64), np.zeros(side * side, np.int64)
-    np.add.at(sums, rows_a * side + rows_b, (p - q) ** 2 // (p + q))
-    np.add.at(numbers, rows_a * side + rows_b, 1)
-    return sums.reshape(side, side), numbers.reshape(side, side)
+    pairs = rows_a * side + rows_b
+    # a distance is at most 2**31 and a tile has few columns, so these sums are exact in floating point too
+    sums = np.bincount(pairs, (p - q) ** 2 // (p + q), side * side).astype(np.int64)
+    return sums.reshape(side, side), np.bincount(pairs, minlength=side * side).reshape(side, side)
 
 
 def _tiles(side: int):
@@ -120,7 +124,7 @@ def _tiles(side: int):
                 mine = (row // side == block) & (column >= start) & (column < start + side)
                 cells[block] = np.zeros((side, side), np.int64)
                 cells[block][row[mine] % side, column[mine] - start] = weight[mine]
-            more = compare_rows(cells[upper], cells[lower], rest[upper], rest[lower])
+            more = compare_rows(cells[upper], cells[lower], rest[upper], rest[lower], upper == lower)
             sums, met = sums + more[0], met + more[1]
         a, b = np.nonzero(met)
         once = a + upper * side < b + lower * side
