@@ -2,15 +2,16 @@
 
 The candidate search is an inverted index over byte positions with count
 filtering. Two 64-bit fingerprints that differ in at most ``d`` bits differ in at
-most ``d`` of their 8 bytes, so they share at least ``8 - d`` bytes in place.
-Tallying one-byte postings pair by pair would be quadratic (each holds 1/256 of
-all fingerprints), so a posting holds the fingerprints that agree on a whole set
-of ``8 - d`` positions: a pair's tally reaches the guaranteed minimum exactly
-when some posting holds both. Only these pairs are verified bit by bit.
-
-A posting leaves ``8 * d`` bits free, so its length is bounded whatever the data
-hold, and links inside it are found by looking up each fingerprint's neighbours,
-never by pairing all members.
+most ``d`` of their 8 bytes, and in at most ``d`` of their four parts of two bytes.
+So each fingerprint is posted under every set of ``4 - d`` parts. Inside a posting
+the equal bytes of each pair are tallied; pairs that share ``8 - d`` bytes or more
+are compared bit by bit.
+
+Pairing would be quadratic in a long posting, such as one of many fingerprints
+around a common centre. Its members are posted again, under every set of ``8 - d``
+single bytes. There all pairs reach the tally, the number of members is bounded
+by the ``8 * d`` bits left free, and links are found by looking up each
+fingerprint's neighbours.
 """
 
 from __future__ import annotations
@@ -112,46 +113,101 @@ def posting_links(posting: np.ndarray, fp: np.ndarray, rest: np.ndarray, free_bi
     return fp[moved], fp[root[moved]]
 
 
-def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links ``a``, ``b`` that connect exactly the distinct ``fp`` within ``max_bits`` bits (directly or in steps)."""
+def tallied_links(posting: np.ndarray, fp: np.ndarray, max_bits: int) -> tuple:
+    """Spanning links (fingerprint, one of its cluster) inside each posting, found by tallying equal bytes pair by pair.
+
+    Rows come sorted by posting; row ``i`` is compared with ``i + 1``, then ``i + 2`` and so on, all postings at once.
+    """
+    left, right = [], []
+    at = np.arange(len(fp))
+    for ahead in range(1, len(fp)):
+        at = at[: np.searchsorted(at, len(fp) - ahead)]
+        at = at[posting[at] == posting[at + ahead]]
+        if not len(at):
+            break
+        differ = (fp[at] ^ fp[at + ahead]).view(np.uint64)
+        tally = (differ.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+        reached = np.flatnonzero(tally >= 8 - max_bits)
+        hit = at[reached[np.bitwise_count(differ[reached]) <= max_bits]]
+        left.append(hit)
+        right.append(hit + ahead)
+    if not left:
+        return fp[:0], fp[:0]
+    root = _roots(len(fp), np.concatenate(left), np.concatenate(right))
+    moved = np.flatnonzero(root != np.arange(len(fp)))
+    return fp[moved], fp[root[moved]]
+
+
+def _free_parts(parts: int, max_bits: int) -> list[tuple[int, ...]]:
+    """Every set of parts that a posting leaves free."""
+    return list(combinations(range(parts), max_bits))
+
+
+def _postings(prints: DataFrame, parts: int, max_bits: int) -> DataFrame:
+    """``fp`` once for each set of free parts (``slot``), with the bits ``shared`` by its posting; sorted by posting."""
+    bits = 64 // parts
+    opened = [sum(((1 << bits) - 1) << (bits * p) for p in free) for free in _free_parts(parts, max_bits)]
+    closed = np.array([2**64 - 1 - m for m in opened], dtype=np.uint64).view(np.int64).tolist()
+    rows = prints.select("fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in closed]))
+                         .alias("slot", "shared"))
+    return rows.repartition("slot", "shared").sortWithinPartitions("slot", "shared").select("slot", "shared", "fp")
+
+
+def _whole(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[tuple]:
+    """``slot``, posting number and ``fp`` of whole postings; with ``most``, rows past ``most`` + 1 may come apart."""
+    held = None
+
+    def numbered(slot, shared, fp):
+        return slot, np.cumsum(np.r_[False, (slot[1:] != slot[:-1]) | (shared[1:] != shared[:-1])]), fp
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        cols = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if held:
+            cols = [np.concatenate(x) for x in zip(held, cols)]
+        # the last posting may go on in the next batch
+        other = np.flatnonzero((cols[0] != cols[0][-1]) | (cols[1] != cols[1][-1]))
+        cut = int(other[-1]) + 1 if len(other) else 0
+        if cut:
+            yield numbered(*(c[:cut] for c in cols))
+        held = [c[cut:] for c in cols]
+        if most and len(held[0]) > 2 * most + 2:
+            yield numbered(*(c[most + 1 :] for c in held))
+            held = [c[: most + 1] for c in held]
+    if held:
+        yield numbered(*held)
+
+
+def links(prints: DataFrame, max_bits: int = 2, most: int = 256) -> DataFrame:
+    """Links ``a``, ``b`` that connect exactly the distinct ``fp`` within ``max_bits`` bits (directly or in steps).
+
+    Postings of more than ``most`` fingerprints are split by further byte positions instead of paired.
+    """
     with_python(prints.sparkSession)
-    free = list(combinations(range(8), max_bits))  # the byte positions that a posting leaves free
-    free_bits = 8 * max_bits
-    shifts = np.array([[8 * p for p in f] for f in free], dtype=np.int64).reshape(len(free), max_bits)
-    opened = [sum(0xFF << (8 * p) for p in f) for f in free]
-    signed = [((~m) & (2**64 - 1)) - (2**64 if (~m) & (1 << 63) else 0) for m in opened]
-    postings = prints.select("fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in signed]))
-                             .alias("slot", "shared"))
+    free = np.array(_free_parts(8, max_bits), dtype=np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+    def batch_of(a: np.ndarray, b: np.ndarray | None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.nulls(len(a), pa.int64()) if b is None else pa.array(b)],
+                                          ["a", "b"])
 
-        def out(slot: np.ndarray, shared: np.ndarray, fp: np.ndarray) -> pa.RecordBatch:
-            new = np.r_[False, (slot[1:] != slot[:-1]) | (shared[1:] != shared[:-1])]
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, posting, fp in _whole(batches, most):
+            long = np.bincount(posting)[posting] > most
+            yield batch_of(fp[long], None)
+            yield batch_of(*tallied_links(posting[~long], fp[~long], max_bits))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slot, posting, fp in _whole(batches):
             rest = np.zeros(len(fp), dtype=np.int64)
             for k in range(max_bits):
-                rest |= ((fp >> shifts[slot, k]) & 0xFF) << (8 * k)
-            a, b = posting_links(np.cumsum(new), fp, rest, free_bits, max_bits)
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                rest |= ((fp >> (8 * free[slot, k])) & 0xFF) << (8 * k)
+            yield batch_of(*posting_links(posting, fp, rest, 8 * max_bits, max_bits))
 
-        for batch in batches:
-            cols = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            if held:
-                cols = [np.concatenate(x) for x in zip(held, cols)]
-            slot, shared, _ = cols
-            if not len(slot):
-                continue
-            # the last posting may go on in the next batch
-            same = (slot == slot[-1]) & (shared == shared[-1])
-            cut = int(np.flatnonzero(~same)[-1]) + 1 if not same.all() else 0
-            if cut:
-                yield out(*(c[:cut] for c in cols))
-            held = [c[cut:] for c in cols]
-        if held and len(held[0]):
-            yield out(*held)
-
-    dealt = postings.repartition("slot", "shared").sortWithinPartitions("slot", "shared")
-    return dealt.select("slot", "shared", "fp").mapInArrow(run, "a long, b long").distinct()
+    found = stored(_postings(prints, 4, max_bits).mapInArrow(tally, "a long, b long"), "tallied")
+    crowded = found.where("b is null").select(F.col("a").alias("fp")).distinct()
+    split = _postings(crowded, 8, max_bits).mapInArrow(look_up, "a long, b long")
+    return found.where("b is not null").unionAll(split).distinct()
 
 
 def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
@@ -219,9 +275,16 @@ def keep_one(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     A doc_id on several rows keeps one of them. Rows without a doc_id can't stand
     for a group or be named as a copy; they all stay.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    kept_id, row = fresh(docs, "kept_id"), fresh(docs, "row")
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(kept_id)).distinct()
-    first = F.row_number().over(Window.partitionBy(kept_id).orderBy(kept_id))
-    named = docs.join(kept, docs["doc_id"] == kept[kept_id]).withColumn(row, first).where(F.col(row) == 1)
-    return named.select(docs.columns).unionAll(docs.where("doc_id is null"))
+    gone_id, row = fresh(docs, "gone_id"), fresh(docs, "row")
+    groups = near_duplicates(docs, shingle, max_bits).where("doc_id is not null")
+    ids = stored(groups.groupBy(F.col("doc_id").alias(gone_id)).agg(
+        F.max("component_id").alias("named"), F.count("*").alias("rows")), "ids")
+    copies = ids.where(F.col("named") != F.col(gone_id)).select(gone_id)
+    kept = docs.join(copies, docs["doc_id"] == copies[gone_id], "left_anti")
+    repeated = ids.where("rows > 1").select(gone_id)
+    if repeated.isEmpty():
+        return kept
+    same = kept["doc_id"] == repeated[gone_id]
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    once = kept.join(repeated, same, "left_semi").withColumn(row, first).where(F.col(row) == 1).select(docs.columns)
+    return kept.join(repeated, same, "left_anti").unionAll(once)

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 import xxhash
 
 from quotecast.llm import simhash
@@ -60,7 +61,8 @@ def test_groups_equal_all_pairs(spark):
     assert len(got) == len(rows) and len(set(want.values())) < len(rows) - 20
 
 
-def test_links_follow_chains_and_dense_clusters(spark):
+@pytest.mark.parametrize(("max_bits", "most"), [(2, 256), (2, 4), (1, 8), (3, 16)])
+def test_links_follow_chains_and_dense_clusters(spark, max_bits, most):
     rng = random.Random(3)
     centre = rng.getrandbits(64)
     prints = {centre ^ (1 << i) ^ (1 << j) for i in range(0, 64, 3) for j in range(0, 64, 5)}
@@ -69,9 +71,9 @@ def test_links_follow_chains_and_dense_clusters(spark):
         chain.append(chain[-1] ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)))
     prints |= {*chain, *(rng.getrandbits(64) for _ in range(200))}
     signed = {p - 2**64 if p >> 63 else p: p for p in prints}
-    got = {r.node: r.root for r in
-           simhash.components(simhash.links(spark.createDataFrame([(s,) for s in signed], "fp long"))).collect()}
-    want = slow_groups(signed)
+    table = spark.createDataFrame([(s,) for s in signed], "fp long")
+    got = {r.node: r.root for r in simhash.components(simhash.links(table, max_bits, most)).collect()}
+    want = slow_groups(signed, max_bits)
     size = {}
     for s in signed:
         size.setdefault(want[s], set()).add(s)
@@ -91,6 +93,19 @@ def test_keep_one_keeps_every_group_once(spark):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3, 4]
 
 
+def test_repeated_id_stays_when_one_of_its_texts_is_no_copy(spark):
+    long = " ".join(f"word{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, long), (2, long), (2, "another text, met only here"), (3, long)], DOCS)
+    assert sorted(r.doc_id for r in simhash.keep_one(docs).collect()) == [1, 2]
+
+
+def test_very_long_text(spark):
+    long = " ".join(f"w{i % 7919}" for i in range(400_000))
+    docs = spark.createDataFrame([(1, long), (2, long + " end"), (3, "short")], DOCS)
+    got = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], DOCS)
     assert simhash.near_duplicates(docs).count() == 0
