@@ -3,27 +3,24 @@
 Models are applied to fresh history, not to the data they were trained on:
 a moving average takes the mean of the last ``w`` usable prices, a seasonal
 ARIMA continues the latest prices with its stored coefficients, and boosted
-trees are loaded from their saved artifact (or, when none can be loaded,
-refitted with their stored hyperparameters on each series' recent prices)
-and forecast recursively.
+trees forecast recursively from their saved leaves (or, when none were saved, from
+leaves refitted with the stored hyperparameters to the series' recent prices).
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotecast.functions import is_usable, retention_cutoff
-from quotecast.operators import boosted_trees, registry, sarima
+from quotecast.functions import is_usable
+from quotecast.operators import boosted_trees, registry, saved_trees, sarima
 from quotecast.operators.features import HORIZON
 from quotecast.operators.forecasters import spread_series
 from quotecast.operators.metrics import score
 from quotecast.session import ship_package
-from quotecast.sources import tables
 
 FORECAST_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),
@@ -179,122 +176,61 @@ def serve_saved_trees(versions: DataFrame, runs: DataFrame, tree_leaves: DataFra
     the one 7 back and the mean of the last 7; it is appended to the prices for
     the next step. Models without leaves and series with fewer than 7 usable prices give no rows.
     """
-    bounds = ["lag1_from", "lag1_to", "lag7_from", "lag7_to", "mean7_from", "mean7_to"]
-    leaf = F.struct("leaf_id", *[F.when(~F.isnan(b), F.col(b)).alias(b) for b in bounds], "value")
     live = live_models(versions, runs, "boosted_trees").select("name", "series_id", "version", "run_id")
+    return _forecast_from_leaves(live, tree_leaves, history, horizon)
+
+
+def _forecast_from_leaves(live: DataFrame, tree_leaves: DataFrame, history: DataFrame, horizon: int) -> DataFrame:
+    """Recursive forecasts of ``live`` models (``name``, ``series_id``, ``version``) by the leaves of their ``run_id``."""
+    leaf = F.struct("leaf_id", *saved_trees.BOUNDS, "value")
     # a saved model has a few thousand leaves; their order fixes that of the sum
     models = tree_leaves.join(live.select("run_id").distinct(), "run_id", "left_semi").groupBy("run_id").agg(
         F.sort_array(F.collect_list(leaf)).alias("leaves"))
     rows = usable_history(history, live)
     last = rows.groupBy("series_id").agg(F.max("date").alias("_last"))
     state = boosted_trees.last_values_state(rows.withColumn("scale", F.lit(1.0))).join(last, "series_id")
-
-    def predict(values):
-        lag1, lag7 = F.element_at(values, -1), F.element_at(values, -7)
-        mean7 = F.aggregate(F.slice(values, -7, 7), F.lit(0.0), lambda total, v: total + v) / 7
-
-        def add(total, x):
-            inside = [F.coalesce((x[f"{k}_from"] <= v), F.lit(True)) & F.coalesce(v < x[f"{k}_to"], F.lit(True))
-                      for k, v in (("lag1", F.col("_f")[0]), ("lag7", F.col("_f")[1]), ("mean7", F.col("_f")[2]))]
-            return total + F.when(inside[0] & inside[1] & inside[2], x["value"]).otherwise(0.0)
-
-        return F.array(lag1, lag7, mean7), F.aggregate("leaves", F.lit(0.0), add)
+    mean7 = F.aggregate(F.slice("hist", -7, 7), F.lit(0.0), lambda total, v: total + v) / 7
+    now = F.array(F.element_at("hist", -1), F.element_at("hist", -7), mean7)
+    features = {f: F.col("_f")[i] for i, f in enumerate(saved_trees.FEATURES)}
+    value = F.aggregate("leaves", F.lit(0.0), lambda total, x: total + F.when(
+        saved_trees.holds(x, features), x["value"]).otherwise(0.0))
 
     out = live.join(models, "run_id").join(state, "series_id")
     for _ in range(horizon):
-        features, value = predict(F.col("hist"))
-        out = out.withColumn("_f", features).withColumn("hist", F.concat("hist", F.array(value)))
+        out = out.withColumn("_f", now).withColumn("hist", F.concat("hist", F.array(value)))
     return out.select("name", "series_id", "version", "_last",
                       F.posexplode(F.slice("hist", 8, horizon)).alias("pos", "forecast")).select(
         "name", "series_id", (F.col("pos") + 1).cast("int").alias("step"),
         F.date_add("_last", F.col("pos") + 1).alias("date"), "forecast", F.col("version").cast("int").alias("version"))
 
 
-def _saved_tree_model(spark, path: str | None) -> GBTRegressionModel | None:
-    """The MLlib tree model saved at ``path``, or None when there is none to load there."""
-    if not path:
-        return None
-    try:
-        if not tables.exists(spark, path):
-            return None
-        return GBTRegressionModel.load(path)
-    except Exception:  # an unknown file system scheme or a folder that holds no model
-        return None
-
-
-def serve_boosted_trees(versions: DataFrame, runs: DataFrame, history: DataFrame, horizon: int = HORIZON,
-                        months: int = 6) -> DataFrame:
-    """Forecast tree-served series recursively from their last seven usable prices, however old.
-
-    A run whose ``artifact_path`` holds a saved MLlib model is served with
-    that model (one pooled model per training batch, so few distinct paths).
-    All other series are served by one refit per stored hyperparameter triple
-    ``[trees, depth, learning_rate]`` on their prices of the latest ``months``, with
-    lags from the whole history; models without a triple take the default one. Only
-    distinct paths and triples reach the driver. Series with fewer than 7 usable
-    prices give no rows, nor does a triple none of whose series has 8; :func:`unserved` tells them.
+def serve_boosted_trees(versions: DataFrame, runs: DataFrame, tree_leaves: DataFrame, history: DataFrame,
+                        horizon: int = HORIZON, months: int = 6) -> DataFrame:
+    """Forecast every tree-served series from its last seven usable prices, however old.
+
+    Models with saved leaves are served as :func:`serve_saved_trees` does. Each of the others is refitted to its own
+    series' latest ``months``, with lags from the whole history and the stored ``[trees, depth, learning_rate]`` (or
+    default ones). All models are served by joins, whatever their number. Series with fewer than 8 usable
+    prices and no saved model give no rows; :func:`unserved` tells them.
     """
-    spark = history.sparkSession
     default = F.array(*[F.lit(x) for x in boosted_trees.TreeParams().as_list()])
     triple = F.when(F.size("params") >= 3, F.slice("params", 1, 3)).otherwise(default)
-    live = (live_models(versions, runs, "boosted_trees")
-            .join(runs.select("run_id", "artifact_path"), "run_id", "left")
-            .select("series_id", "version", triple.alias("params"), "artifact_path"))
-    w = Window.partitionBy("series_id").orderBy("date")
-    g = Window.partitionBy("series_id")
-    recent = F.col("date") >= retention_cutoff(F.col("_last"), months)
-    mean = F.avg(F.when(recent, F.col("buy_price"))).over(g)
-    rows = usable_history(history, live).withColumn("_last", F.max("date").over(g)).select(
-        "series_id", "date", "buy_price", "_last", recent.alias("recent"),
-        F.lag("buy_price", 1).over(w).alias("lag1"), F.lag("buy_price", 7).over(w).alias("lag7"),
-        F.avg("buy_price").over(w.rowsBetween(-7, -1)).alias("mean7"),
-        F.when(mean == 0, 1.0).otherwise(mean).alias("scale"),
-    )
-    complete = rows.where(F.col("recent") & F.col("lag7").isNotNull()).join(live, "series_id")
-    last = rows.groupBy("series_id").agg(F.max("date").alias("_last"))
+    lost = live_models(versions, runs, "boosted_trees").join(
+        tree_leaves.select("run_id").distinct(), "run_id", "left_anti").withColumn("params", triple)
+    recent = saved_trees.latest_months(saved_trees.price_features(usable_history(history, lost)), months)
+    refitted = saved_trees.fit_leaves(lost, recent, least=1).select(
+        saved_trees.leaf_number(F.col("tree"), F.col("leaf")), F.col("name").alias("run_id"), *saved_trees.BOUNDS, "value")
+    again = lost.select("name", "series_id", "version", F.col("name").alias("run_id"))
+    return serve_saved_trees(versions, runs, tree_leaves, history, horizon).unionByName(
+        _forecast_from_leaves(again, refitted, history, horizon)).drop("name")
+
 
-    def forecast_with(model, part):
-        served = part.select("series_id", "version")
-        state = boosted_trees.last_values_state(rows.join(served, "series_id", "left_semi")).join(served, "series_id")
-        fc = boosted_trees.recursive_forecast(model, state, horizon)
-        return fc.join(last, "series_id").select(
-            "series_id", "step", F.date_add("_last", F.col("step")).alias("date"), "forecast",
-            F.col("version").cast("int").alias("version"))
-
-    outs = []
-    loaded = {}
-    for row in live.select("artifact_path").distinct().toLocalIterator():
-        model = _saved_tree_model(spark, row["artifact_path"])
-        if model is not None:
-            loaded[row["artifact_path"]] = model
-    for path, model in loaded.items():
-        outs.append(forecast_with(model, live.where(F.col("artifact_path") == F.lit(path))))
-    refitted = F.col("artifact_path").isNull() | ~F.col("artifact_path").isin(list(loaded)) if loaded else F.lit(True)
-    for cfg in [r["params"] for r in live.select("params").distinct().collect()]:
-        of_triple = refitted & (F.col("params") == F.array(*[F.lit(float(x)) for x in cfg]))
-        part = complete.where(of_triple)
-        if part.limit(1).count() == 0:
-            continue
-        tp = boosted_trees.TreeParams(trees=int(cfg[0]), depth=int(cfg[1]), learning_rate=float(cfg[2]))
-        model = boosted_trees.fit(part.select(
-            boosted_trees._features(F.col("lag1"), F.col("lag7"), F.col("mean7"), F.col("scale")).alias("features"),
-            (F.col("buy_price") / F.col("scale")).alias("label"),
-        ), tp)
-        outs.append(forecast_with(model, live.where(of_triple)))
-    if not outs:
-        return spark.createDataFrame([], FORECAST_SCHEMA)
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
-
-
-def production_forecast(versions: DataFrame, runs: DataFrame, history: DataFrame,
+def production_forecast(versions: DataFrame, runs: DataFrame, tree_leaves: DataFrame, history: DataFrame,
                         horizon: int = HORIZON) -> DataFrame:
     """Every series' Production model, whatever its kind, applied to the latest history."""
     parts = [
         serve_moving_average(versions, runs, history, horizon).withColumn("model", F.lit("moving_average")),
         serve_sarima(versions, runs, history, horizon).drop("name").withColumn("model", F.lit("sarima")),
-        serve_boosted_trees(versions, runs, history, horizon).withColumn("model", F.lit("boosted_trees")),
+        serve_boosted_trees(versions, runs, tree_leaves, history, horizon).withColumn("model", F.lit("boosted_trees")),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

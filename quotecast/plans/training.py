@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotecast import schemas
-from quotecast.operators import backtest, boosted_trees, features, forecasters, metrics, registry
+from quotecast.operators import backtest, boosted_trees, features, forecasters, metrics, registry, saved_trees, serving
 from quotecast.plans.common import DEFAULT_AS_OF, history, out_dir, recent, table
 from quotecast.sources import tables
 
@@ -126,12 +126,14 @@ def weekly_training(spark: SparkSession, root: str, batch_id: int = 2026122709,
     """Fit all three forecasters per series, log the runs, save the models and register winners.
 
     Appends to ``runs``, ``artifacts`` (the tree model, saved with MLlib; moving
-    average and seasonal ARIMA are fully given by ``params``) and
+    average and seasonal ARIMA are fully given by ``params``), ``tree_leaves`` (the tree
+    model as leaf rows of each series' run, from which it is served) and
     ``model_versions``, which starts as a copy of the input registry. With the same
     ``out``, each week continues from the last.
     """
     base = out_dir(spark, out, "training")
-    forecasts, tree_model = holdout_runs_and_model(_ranked(spark, root, as_of), tree_params)
+    ranked = _ranked(spark, root, as_of)
+    forecasts, tree_model = holdout_runs_and_model(ranked, tree_params)
     tree_path = f"{base}/artifacts/boosted_trees-{int(batch_id)}"
     if tree_model is not None:
         tree_model.write().overwrite().save(tree_path)
@@ -153,6 +155,12 @@ def weekly_training(spark: SparkSession, root: str, batch_id: int = 2026122709,
     tables.append(
         logged.where(F.col("model") != "boosted_trees").select("run_id", "model", "params", "batch_id"),
         params_path, partition_by=["batch_id"])
+    if tree_model is not None:
+        mean = F.avg("buy_price")
+        scales = ranked.where(F.col("rev") > features.HORIZON).groupBy("series_id").agg(
+            F.when(mean == 0, 1.0).otherwise(mean).alias("scale"))
+        tree_runs = logged.where(F.col("model") == "boosted_trees").join(scales, "series_id").select("run_id", "scale")
+        tables.append(saved_trees.leaves_by_run(tree_model, tree_runs), f"{base}/tree_leaves")
     winners = registry.batch_winner(logged).where(registry.passes_gate("rmse", limit)).select("series_id", "run_id")
     registry_path = f"{base}/model_versions"
     if not tables.exists(spark, registry_path):
@@ -163,3 +171,30 @@ def weekly_training(spark: SparkSession, root: str, batch_id: int = 2026122709,
         F.current_timestamp().alias("created_at"))
     tables.append(new_versions, registry_path)
     return logged.select("run_id", "batch_id", "series_id", "model", "model_order", "rmse", "mae", "params")
+
+
+def retrain_live_trees(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF, out: str | None = None,
+                       tree_params: boosted_trees.TreeParams = boosted_trees.TreeParams()) -> DataFrame:
+    """Refit the trees of every series that a tree model serves to its recent window, and save them as leaf rows.
+
+    Appends to ``tree_leaves`` under a new run for each name, so earlier saved models stay as they are, and lists live tree
+    models with too few prices in ``left_out``. Fails when saved leaves don't predict what the trained trees predict.
+    """
+    base = out_dir(spark, out, "retrained")
+    attempt = uuid.uuid4().hex
+    live = serving.live_models(table(spark, root, "model_versions"), table(spark, root, "model_runs"), "boosted_trees")
+    wanted = live.withColumn("params", F.array(*map(F.lit, tree_params.as_list())))
+    window = recent(spark, root, as_of).join(live.select("series_id"), "series_id", "left_semi")
+    fitted_path = f"{base}/fitted/{attempt}"
+    tables.overwrite(saved_trees.fit_leaves(wanted, saved_trees.price_features(window)), fitted_path)
+    fitted = spark.read.parquet(fitted_path)
+    run_id = F.md5(F.concat_ws("|", F.lit(attempt), "name"))
+    tables.append(fitted.select(saved_trees.leaf_number(F.col("tree"), F.col("leaf")), run_id.alias("run_id"),
+                                *saved_trees.BOUNDS, "value"), f"{base}/tree_leaves")
+    names = fitted.where("tree = 0").select("name", run_id.alias("run_id"))
+    saved = tables.read_parquet(spark, f"{base}/tree_leaves", schemas.TREE_LEAVES).join(names, "run_id")
+    wrong = saved_trees.mismatches(fitted, saved).count()
+    if wrong:
+        raise RuntimeError(f"the saved leaves of {wrong} retrained models don't predict what their trees predict")
+    tables.overwrite(live.join(names, "name", "left_anti").select("name", "series_id", "version", "run_id"), f"{base}/left_out")
+    return fitted.select("name", "series_id", "tree", "leaf", *saved_trees.BOUNDS, "value")

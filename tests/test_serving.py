@@ -4,10 +4,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from quotecast.operators import boosted_trees, serving
+from quotecast import schemas
+from quotecast.operators import boosted_trees, saved_trees, series_trees, serving
 from quotecast.plans import training
+from quotecast.plans.common import history
 from tests.test_registry import runs as make_runs
 from tests.test_registry import versions as make_versions
 
@@ -21,6 +24,10 @@ def _history(spark, prices_by_series, start="2026-06-01"):
     return spark.createDataFrame(rows, HIST)
 
 
+def _leaves(spark, rows=()):
+    return spark.createDataFrame(list(rows), schemas.TREE_LEAVES)
+
+
 def _registry(spark, entries):
     """``entries``: (series_id, model, params) live in Production as version 1 (made up for the test)."""
     run_rows = [(f"r-{s}", 1, s, m, 1.0) for s, m, _ in entries]
@@ -42,7 +49,7 @@ def test_each_production_model_is_applied_to_the_latest_history(spark):
     hist = _history(spark, prices)
     versions, runs = _registry(spark, [("ma.1", "moving_average", [7.0]), ("sa.1", "sarima", [0.0, 0.0, 0.0, 0.0]),
                                        ("bt.1", "boosted_trees", [5.0, 2.0, 0.1])])
-    out = serving.production_forecast(versions, runs, hist).collect()
+    out = serving.production_forecast(versions, runs, _leaves(spark), hist).collect()
     by = {}
     for r in out:
         by.setdefault(r.series_id, {})[r.step] = r
@@ -62,7 +69,7 @@ def test_rarely_quoted_series_are_served_by_trees(spark):
     rows = [("mo.1", day, 100.0 + i % 5, 101.0) for i, day in enumerate(days)]
     rows += [("few.1", day, 100.0, 101.0) for day in days[:6]]
     versions, runs = _registry(spark, [(s, "boosted_trees", [5.0, 2.0, 0.1]) for s in ("mo.1", "few.1")])
-    out = serving.production_forecast(versions, runs, spark.createDataFrame(rows, HIST))
+    out = serving.production_forecast(versions, runs, _leaves(spark), spark.createDataFrame(rows, HIST))
     got = out.collect()
     assert sorted((r.series_id, r.step) for r in got) == [("mo.1", i) for i in range(1, 15)]
     assert all(95 < r.forecast < 110 for r in got) and min(r.date for r in got) == dt.date(2025, 12, 2)
@@ -85,7 +92,6 @@ def test_weekly_training_logs_runs_and_registers_gated_winners(spark, weekly):
     assert len({(r.series_id, r.model) for r in logged}) == len(logged)
     shapes = {r.model: len(r.params) for r in logged}
     assert shapes == {"moving_average": 1, "sarima": 4, "boosted_trees": 3}
-    from quotecast import schemas
     assert set(spark.read.parquet(f"{base}/runs").columns) == set(schemas.MODEL_RUNS.fieldNames())
     registry = spark.read.parquet(f"{base}/model_versions")
     new = registry.where(F.col("created_at") > F.lit("2026-12-31 23:59:59").cast("timestamp")).collect()
@@ -112,19 +118,75 @@ def test_model_comparison_marks_one_best_per_series(spark, data_root):
             assert r.rmse == min(x.rmse for x in rivals)
 
 
-def test_tree_models_are_served_from_their_saved_artifact(spark, weekly):
+def test_weekly_tree_models_are_served_from_their_leaves(spark, weekly):
     root, base, _ = weekly
-    tree_path = f"{base}/artifacts/boosted_trees-2027010309"
-    assert serving._saved_tree_model(spark, tree_path) is not None
-    assert serving._saved_tree_model(spark, "s3://nowhere/model") is None
-    assert serving._saved_tree_model(spark, f"{base}/artifacts/missing") is None
-    runs = spark.read.parquet(f"{base}/runs")
-    tree_runs = runs.where("model = 'boosted_trees'").limit(3).collect()
-    versions = spark.createDataFrame(
-        [(f"forecast/{r.series_id}", 1, r.run_id, "Production", r.series_id, None) for r in tree_runs],
-        "name string, version int, run_id string, stage string, series_id string, created_at timestamp")
-    from quotecast.plans.common import history
-    out = serving.serve_boosted_trees(versions, runs, history(spark, root)).collect()
-    assert {r.series_id for r in out} <= {r.series_id for r in tree_runs}
-    assert out and all(np.isfinite(r.forecast) for r in out)
-    assert {r.step for r in out} == set(range(1, 15))
+    runs = spark.read.parquet(f"{base}/runs").where("model = 'boosted_trees'")
+    leaves = spark.read.parquet(f"{base}/tree_leaves")
+    assert leaves.select("run_id").distinct().count() == runs.count()
+    assert leaves.groupBy("run_id", "leaf_id").count().where("count > 1").isEmpty()
+    versions = runs.selectExpr("concat('forecast/', series_id) name", "1 version", "run_id", "'Production' stage",
+                               "series_id", "started_at created_at")
+    hist = history(spark, root)
+    got = {(r.series_id, r.step): r.forecast for r in
+           serving.serve_saved_trees(versions, runs, leaves, hist).collect()}
+    # the MLlib model itself, given the same latest prices
+    model = GBTRegressionModel.load(f"{base}/artifacts/boosted_trees-2027010309")
+    ranked = training._ranked(spark, root, "2026-12-31")
+    scale = ranked.where("rev > 14").groupBy("series_id").agg(F.avg("buy_price").alias("scale"))
+    rows = serving.usable_history(hist, runs).join(scale, "series_id")
+    want = {(r.series_id, r.step): r.forecast for r in
+            boosted_trees.recursive_forecast(model, boosted_trees.last_values_state(rows)).collect()}
+    assert got and got == pytest.approx(want)
+
+
+def test_hundreds_of_models_are_served_by_joins(spark):
+    series = [f"s.{i}" for i in range(400)]
+    versions, runs = _many(spark, series)
+    days = spark.range(9).selectExpr("date_add(date'2026-06-01', cast(id as int)) date")
+    hist = days.join(spark.createDataFrame([(s, float(i)) for i, s in enumerate(series)], "series_id string, buy_price double"))
+    hist = hist.withColumn("sell_price", F.col("buy_price"))
+    saved = _leaves(spark, [(1, f"r-{s}", *[None] * 6, 1000.0 + i) for i, s in enumerate(series) if i % 2])
+    got = serving.serve_boosted_trees(versions, runs, saved, hist).where("step = 14").collect()
+    # half the models have one constant leaf; the others are refitted to a constant price
+    assert {r.series_id: r.forecast for r in got} == {s: 1000.0 + i if i % 2 else float(i) for i, s in enumerate(series)}
+
+
+def _many(spark, series):
+    """Tree models live for all of ``series`` (made up for the test)."""
+    runs = make_runs(spark, [(f"r-{s}", 1, s, "boosted_trees", 1.0) for s in series])
+    runs = runs.withColumn("params", F.array(F.lit(3.0), F.lit(2.0), F.lit(0.1)))
+    return make_versions(spark, [(s, 1, f"r-{s}", "Production") for s in series]), runs
+
+
+def test_leaf_ranges_hold_every_point_once_and_predict_as_the_trees():
+    rng = np.random.default_rng(4)
+    x = np.round(rng.normal(size=(90, 3)), 1)  # with ties
+    model = series_trees.fit(x, x[:, 0] ** 2 - x[:, 1] + rng.normal(size=90), trees=30)
+    tree, low, high, value = model.ranges()
+    assert np.bincount(tree).max() <= 8
+    for point in [*x, *(3 * rng.normal(size=(50, 3)))]:
+        inside = (np.isnan(low) | (low <= point)).all(1) & (np.isnan(high) | (point < high)).all(1)
+        assert (np.bincount(tree[inside], minlength=31)[1:] == 1).all()
+        assert model.base + value[inside].sum() == pytest.approx(model.predict(point))
+
+
+def test_retrained_trees_are_saved_under_new_runs(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    base = spark.sparkContext.getCheckpointDir() + "/retrained-test"
+    params = boosted_trees.TreeParams(trees=20)
+    for _ in range(2):
+        got = training.retrain_live_trees(spark, root, out=base, tree_params=params)
+    names = {r.name for r in got.select("name").distinct().collect()}
+    live = serving.live_models(*(spark.read.parquet(f"{root}/{t}.parquet") for t in ("model_versions", "model_runs")),
+                               "boosted_trees")
+    left_out = {r.name for r in spark.read.parquet(f"{base}/left_out").collect()}
+    assert names and names | left_out == {r.name for r in live.collect()} and not names & left_out
+    saved = spark.read.parquet(f"{base}/tree_leaves")
+    assert saved.select("run_id").distinct().count() == 2 * len(names)
+    # squared error over all training rows, against that of each series' mean
+    rows = saved_trees.price_features(training.recent(spark, root)).join(got, "series_id").where(
+        saved_trees.holds({b: F.col(b) for b in saved_trees.BOUNDS}, {f: F.col(f) for f in saved_trees.FEATURES}))
+    each = rows.groupBy("series_id", "date", "buy_price").agg(F.count("*").alias("leaves"), F.sum("value").alias("p")).toPandas()
+    assert (each["leaves"] == params.trees + 1).all()
+    mean = each.groupby("series_id")["buy_price"].transform("mean")
+    assert ((each["buy_price"] - each["p"]) ** 2).sum() < ((each["buy_price"] - mean) ** 2).sum()
