@@ -49,8 +49,16 @@ def test_passages_on_few_pages_of_a_large_host(spark):
     rows += [(6000 + i, article, "large") for i in range(4)]  # exact copies keep their content
     got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     want = {i: (text.removesuffix(f"\n{passage}"), int(passage in text)) for i, text, _ in rows}
+    want[0] = (rows[0][1], 0)  # the first page keeps the passage
     assert {r.doc_id: (r.text, r.n_dropped) for r in got.collect()} == want
-    assert sum(n for _, n in want.values()) == 4
+    assert sum(n for _, n in want.values()) == 3
+
+
+def test_a_long_menu_line_goes_from_every_page(spark):
+    notice = " ".join(f"word{i}" for i in range(25))
+    rows = [(i, f"page {i}\n{notice}", "x") for i in range(9)] + [(None, f"page\n{notice}", "x")]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.text for r in got} == {"page", *(f"page {i}" for i in range(9))}
 
 
 def test_long_white_space_takes_seconds(spark):
@@ -63,4 +71,4 @@ def test_long_white_space_takes_seconds(spark):
 
 
 def test_empty_table(spark):
-    assert line_dedup.drop_boilerplate(spark.createDataFrame([], "text string, source string")).count() == 0
+    assert line_dedup.drop_boilerplate(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
