@@ -112,15 +112,24 @@ def judge(docs: DataFrame, host: str = "source", max_rate: float = 0.75) -> Data
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.col("is_bad").isNull()).alias("kept"))
 
 
+def marked(docs: DataFrame, base: str, rule: str) -> DataFrame:
+    """``docs`` with two boolean columns: ``base`` for the base rules, ``rule`` for any rule; texts that go are null."""
+    m = fresh(docs, "measures")
+    rows = docs.withColumn(m, measures(docs["text"]))
+    rows = rows.withColumns({base: base_failed(F.col(m)), rule: any_failed(F.col(m))}).drop(m)
+    return rows.withColumn("text", F.when(~F.col(base), F.col("text")))
+
+
 def keep_good(docs: DataFrame, host: str = "source", max_rate: float = 0.75) -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, with their columns.
 
-    Texts are measured where they are read, once for the hosts and once for the
-    filter, so no text is shuffled and rows need no unique id.
+    Every text is measured once: rows are stored with their verdicts, the hosts are
+    judged from those narrow columns, and the stored rows are filtered. No text is
+    shuffled, and rows need no unique id.
     """
-    m = measures(docs["text"])
-    pages = docs.select(docs[host].alias("host"), m.alias("m"))
-    bad = stored(bad_hosts(pages.select("host", any_failed(F.col("m")).alias("failed")), max_rate), "bad-hosts")
-    name = fresh(docs, "bad_host")
-    good = docs.where(let(m, lambda x: ~base_failed(x)))
-    return good.join(bad.withColumnRenamed("host", name), good[host].eqNullSafe(F.col(name)), "left_anti")
+    base, rule, bad_host = (fresh(docs, name) for name in ("base_failed", "rule_failed", "bad_host"))
+    rows = stored(marked(docs, base, rule), "quality-marked")
+    bad = bad_hosts(rows.select(F.col(host).alias("host"), F.col(rule).alias("failed")), max_rate)
+    bad = stored(bad.withColumnRenamed("host", bad_host), "bad-hosts")
+    good = rows.where(~F.col(base)).drop(base, rule)
+    return good.join(bad, good[host].eqNullSafe(bad[bad_host]), "left_anti")

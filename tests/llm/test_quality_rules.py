@@ -57,5 +57,14 @@ def test_empty_table(spark):
 
 
 def test_no_python_in_the_plan(spark):
-    plan = quality_rules.keep_good(pages(spark))._jdf.queryExecution().toString()
-    assert "Python" not in plan and "Arrow" not in plan
+    for df in (quality_rules.marked(pages(spark), "base", "rule"), quality_rules.keep_good(pages(spark))):
+        plan = df._jdf.queryExecution().toString()
+        assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_each_text_is_measured_once(spark):
+    def measured(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("regexp_extract_all")
+
+    once = pages(spark).select(quality_rules.measures(F.col("text")))
+    assert measured(quality_rules.marked(pages(spark), "base", "rule")) == measured(once) > 0
