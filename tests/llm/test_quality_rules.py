@@ -66,5 +66,5 @@ def test_each_text_is_measured_once(spark):
     def measured(df):
         return df._jdf.queryExecution().executedPlan().toString().count("regexp_extract_all")
 
-    once = pages(spark).select(quality_rules.measures(F.col("text")))
+    once = pages(spark).select(quality_rules.measures(F.col("text")).alias("m"))
     assert measured(quality_rules.marked(pages(spark), "base", "rule")) == measured(once) > 0
