@@ -14,14 +14,14 @@ from quotecast.session import job_dir, ship_package
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the cluster's shared folder and return the table read back.
 
     Cuts the lineage: later steps start from files that survive lost executors,
     and work shared by several steps runs once.
     """
     path = f"{job_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

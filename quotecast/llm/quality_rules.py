@@ -128,7 +128,7 @@ def keep_good(docs: DataFrame, host: str = "source", max_rate: float = 0.75) ->
     shuffled, and rows need no unique id.
     """
     base, rule, bad_host = (fresh(docs, name) for name in ("base_failed", "rule_failed", "bad_host"))
-    rows = stored(marked(docs, base, rule), "quality-marked")
+    rows = stored(marked(docs, base, rule), "quality-marked", compression="zstd")
     bad = bad_hosts(rows.select(F.col(host).alias("host"), F.col(rule).alias("failed")), max_rate)
     bad = stored(bad.withColumnRenamed("host", bad_host), "bad-hosts")
     good = rows.where(~F.col(base)).drop(base, rule)

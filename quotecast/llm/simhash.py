@@ -277,9 +277,11 @@ def keep_one(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """
     gone_id, row = fresh(docs, "gone_id"), fresh(docs, "row")
     groups = near_duplicates(docs, shingle, max_bits).where("doc_id is not null")
-    ids = stored(groups.groupBy(F.col("doc_id").alias(gone_id)).agg(
-        F.max("component_id").alias("named"), F.count("*").alias("rows")), "ids")
-    copies = ids.where(F.col("named") != F.col(gone_id)).select(gone_id)
+    ids = groups.groupBy(F.col("doc_id").alias(gone_id)).agg(F.max("component_id").alias("named"), F.count("*").alias("rows"))
+    copy = F.col("named") != F.col(gone_id)
+    # only the ids that lose a row are stored: while they are few, Spark sees a small table and leaves the texts in place
+    ids = stored(ids.where(copy | (F.col("rows") > 1)), "ids")
+    copies = ids.where(copy).select(gone_id)
     kept = docs.join(copies, docs["doc_id"] == copies[gone_id], "left_anti")
     repeated = ids.where("rows > 1").select(gone_id)
     if repeated.isEmpty():
