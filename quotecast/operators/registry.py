@@ -182,6 +182,16 @@ def model_rollback(versions: DataFrame, targets: DataFrame | Iterable[tuple[str,
     return promote.unionByName(demote).dropDuplicates(["name", "version"])
 
 
+def degraded(versions: DataFrame, accuracy: DataFrame, limit: float = 600.0) -> DataFrame:
+    """Live models whose error on later quotes is above ``limit``, with the earlier version to go back to, if any."""
+    live = production_versions(versions).groupBy("name").agg(
+        F.max_by(F.struct("series_id", "version"), "version").alias("v")).select("name", "v.*")
+    bad = live.join(accuracy.select("series_id", "version", "n", F.col("rmse").alias("live_rmse")), ["series_id", "version"]).where(
+        is_usable("live_rmse") & (F.col("live_rmse") > limit))
+    earlier = default_rollback_targets(versions).withColumnRenamed("version", "rollback_to")
+    return bad.join(earlier, "name", "left").select("name", "series_id", "version", "n", "live_rmse", "rollback_to")
+
+
 def apply_stage_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
     """The registry after ``changes``: changed rows take the new stage, new versions are added."""
     ch = changes.select("name", "version", F.col("stage").alias("_new_stage"),

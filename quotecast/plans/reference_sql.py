@@ -458,6 +458,77 @@ SELECT 'forecast/' || series_id AS name, version, series_id, batch_id, run_id,
        CASE WHEN merit = 1 THEN 'Production' ELSE 'Archived' END AS stage
 FROM versions"""
 
+# Late days by their first landing; each month's published figures from the rows landed by its end.
+MONTHLY_RESTATEMENTS_SQL = """
+WITH late AS (
+  SELECT series_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS late_days FROM (
+    SELECT series_id, date FROM raw_quotes GROUP BY series_id, date HAVING min(load_date) > last_day(date))
+  GROUP BY ALL),
+cuts AS (SELECT DISTINCT month, last_day(month) AS cut FROM late UNION ALL SELECT DISTINCT month, DATE '9999-12-31' FROM late),
+known AS (
+  SELECT c.month, c.cut, r.series_id, CAST(date_trunc('month', r.date) AS DATE) AS of_month,
+         CASE WHEN isnan(r.buy_price) THEN NULL ELSE r.buy_price END AS buy,
+         row_number() OVER (PARTITION BY c.month, c.cut, r.series_id, r.date ORDER BY r.load_date, r.landed_at DESC) AS rn
+  FROM cuts c JOIN raw_quotes r
+    ON r.load_date <= c.cut AND r.date BETWEEN c.month - INTERVAL 1 MONTH AND last_day(c.month)),
+means AS (
+  SELECT month, cut, series_id, of_month, avg(buy) AS mean, CAST(sum(CAST(buy AS DECIMAL(18, 6))) AS DECIMAL(28, 6)) AS total,
+         CAST(count(buy) AS DECIMAL(10, 0)) AS n
+  FROM known WHERE rn = 1 GROUP BY ALL),
+figures AS (
+  SELECT m.month, m.cut, m.series_id, m.mean,
+         CASE WHEN m.total * p.n > p.total * m.n THEN 'up' WHEN m.total * p.n < p.total * m.n THEN 'down' ELSE 'flat' END AS trend
+  FROM means m LEFT JOIN means p
+    ON p.month = m.month AND p.cut = m.cut AND p.series_id = m.series_id AND p.of_month < m.of_month
+  WHERE m.of_month = m.month)
+SELECT l.series_id, l.month, l.late_days, t.mean AS published_avg_buy, n.mean AS current_avg_buy,
+       t.trend AS published_trend, n.trend AS current_trend
+FROM late l
+LEFT JOIN figures t ON t.series_id = l.series_id AND t.month = l.month AND t.cut = last_day(l.month)
+LEFT JOIN figures n ON n.series_id = l.series_id AND n.month = l.month AND n.cut = DATE '9999-12-31'"""
+
+# Slips by the median of the ten prices around; the index as a running product of median changes.
+INSTRUMENT_INDEX_SQL = "WITH" + HISTORY + """,
+usable AS (SELECT series_id, date, buy_price AS p FROM history WHERE isfinite(buy_price) AND buy_price > 0),
+around AS (
+  SELECT *, median(p) OVER w AS e, count(*) OVER w AS k FROM usable
+  WINDOW w AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW)),
+fixed AS (
+  SELECT series_id, date, CASE WHEN k >= 3 AND p / 10 BETWEEN 0.8 * e AND 1.2 * e THEN p / 10
+                               WHEN k >= 3 AND p * 10 BETWEEN 0.8 * e AND 1.2 * e THEN p * 10 ELSE p END AS p
+  FROM around),
+priced AS (SELECT code, currency, series_id, date, p FROM fixed JOIN series_catalog USING (series_id)),
+days AS (
+  SELECT *, lag(date) OVER (PARTITION BY code, currency ORDER BY date) AS previous
+  FROM (SELECT DISTINCT code, currency, date FROM priced)),
+ratios AS (
+  SELECT d.code, d.currency, d.date, list_sort(list(a.p / b.p) FILTER (WHERE b.p IS NOT NULL)) AS r, count(b.p) AS matched
+  FROM days d JOIN priced a USING (code, currency, date)
+  LEFT JOIN priced b ON b.series_id = a.series_id AND b.date = d.previous
+  GROUP BY ALL),
+changes AS (
+  SELECT code, currency, date, matched,
+         CASE WHEN matched = 0 THEN 1 WHEN matched % 2 = 1 THEN r[matched // 2 + 1]
+              ELSE sqrt(r[matched // 2] * r[matched // 2 + 1]) END AS change
+  FROM ratios)
+SELECT *, 100 * product(change) OVER (PARTITION BY code, currency ORDER BY date) AS index_value FROM changes"""
+
+ROLLBACK_DEGRADED_SQL = f"""
+WITH accuracy AS ({FORECAST_ACCURACY_SQL}),
+live AS (SELECT name, series_id, max(version) AS version FROM model_versions WHERE stage = 'Production' GROUP BY ALL)
+SELECT l.name, l.series_id, l.version, a.n, a.rmse AS live_rmse,
+       (SELECT max(v.version) FROM model_versions v
+        WHERE v.name = l.name AND v.stage = 'Archived' AND v.version < l.version) AS rollback_to
+FROM live l JOIN accuracy a USING (series_id, version) WHERE a.rmse > 600 AND NOT isnan(a.rmse)"""
+
+DASHBOARD_REFRESH_SQL = f"""
+SELECT b.series_id, b.first_date, b.last_date, r.days AS recent_days, r.avg_buy_price AS recent_avg_buy,
+       h.min_buy, h.max_buy, h.avg_buy, h.std_buy, f.last_actual, f.first_forecast, f.last_forecast
+FROM ({DATE_BOUNDS_SQL}) b
+LEFT JOIN ({RECENT_SUMMARY_SQL}) r USING (series_id)
+LEFT JOIN ({HISTORY_SUMMARY_SQL}) h USING (series_id)
+LEFT JOIN ({FORECAST_HEADLINE_SQL}) f USING (series_id)"""
+
 ORACLES: dict[str, str] = {
     "history_build": HISTORY_BUILD_SQL,
     "history_catch_up": HISTORY_BUILD_SQL,
@@ -507,4 +578,8 @@ ORACLES: dict[str, str] = {
     "series_coverage": SERIES_COVERAGE_SQL,
     "daily_marts": DAILY_MARTS_SQL,
     "forecast_drift": FORECAST_DRIFT_SQL,
+    "monthly_restatements": MONTHLY_RESTATEMENTS_SQL,
+    "instrument_index": INSTRUMENT_INDEX_SQL,
+    "rollback_degraded": ROLLBACK_DEGRADED_SQL,
+    "dashboard_refresh": DASHBOARD_REFRESH_SQL,
 }

@@ -11,8 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.operators import registry
-from quotecast.plans.common import out_dir, table
+from quotecast.operators import registry, serving
+from quotecast.plans.common import history, out_dir, table
 from quotecast.sources import tables
 
 
@@ -80,5 +80,20 @@ def model_rollback(spark: SparkSession, root: str, targets: Iterable[tuple[str,
     return written
 
 
+def rollback_degraded(spark: SparkSession, root: str, limit: float = 600.0, out: str | None = None) -> DataFrame:
+    """Roll back live models whose error on later quotes is above ``limit``; writes the new registry snapshot.
+
+    A model without an earlier archived version is listed and stays live.
+    """
+    path = out_dir(spark, out, "model_versions")
+    versions = table(spark, root, "model_versions")
+    matched = serving.forecast_vs_actual(table(spark, root, "forecast_runs"), history(spark, root))
+    tables.overwrite(registry.degraded(versions, serving.forecast_accuracy(matched), limit), f"{path}-degraded")
+    found = spark.read.parquet(f"{path}-degraded")
+    targets = found.where("rollback_to is not null").select("name", F.col("rollback_to").alias("version"))
+    _snapshot(spark, versions, registry.model_rollback(versions, targets), path, "model_versions")
+    return found
+
+
 def registry_checks(spark: SparkSession, root: str) -> DataFrame:
     return registry.registry_checks(table(spark, root, "model_versions"), table(spark, root, "model_runs"))
