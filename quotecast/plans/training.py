@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotecast import schemas
-from quotecast.operators import backtest, boosted_trees, features, forecasters, metrics, registry, saved_trees, serving
+from quotecast.operators import backtest, blending, boosted_trees, features, forecasters, metrics, registry, saved_trees, serving
 from quotecast.plans.common import DEFAULT_AS_OF, history, out_dir, recent, table
 from quotecast.sources import tables
 
@@ -120,6 +120,17 @@ def walk_forward_backtest(spark: SparkSession, root: str, origins: Sequence[str
     return backtest.split_origin(scored).select("origin", "series_id", "model", "model_order", "rmse", "mae", "best")
 
 
+def blended_forecast(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF, out: str | None = None,
+                     tree_params: boosted_trees.TreeParams = boosted_trees.TreeParams()) -> DataFrame:
+    """Holdout forecasts of the weighted forecasters; writes them, and in ``scores`` the error of the blend and of each model."""
+    base = out_dir(spark, out, "blend")
+    tables.overwrite(blending.blended_forecast(_ranked(spark, root, as_of), tree_params), f"{base}/forecasts")
+    found = spark.read.parquet(f"{base}/forecasts")
+    each = found.unpivot(["series_id", "step", "date", "actual"], [*blending.MODELS, "blend"], "model", "forecast")
+    tables.overwrite(metrics.score(each, ["series_id", "model"]), f"{base}/scores")
+    return found
+
+
 def weekly_training(spark: SparkSession, root: str, batch_id: int = 2026122709, limit: float = 500.0,
                     as_of: str | dt.date = DEFAULT_AS_OF, out: str | None = None,
                     tree_params: boosted_trees.TreeParams = boosted_trees.TreeParams()) -> DataFrame:
