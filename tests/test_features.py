@@ -136,3 +136,11 @@ def test_one_step_tree_forecast_ignores_the_rows_own_price(spark):
     b = {r.step: r.forecast for r in base.collect()}
     m = {r.step: r.forecast for r in moved.collect()}
     assert b[14] == pytest.approx(m[14])
+
+
+def test_series_fitted_together_get_their_own_coefficients():
+    rng = np.random.default_rng(8)
+    paths = [np.round(100 + np.cumsum(rng.normal(size=n)), 2) for n in (22, 60, 41, 60, 118)] + [np.full(30, 5.0)]
+    together = sarima.fit_many(paths)
+    assert together.shape == (6, 4) and not together[5].any() and together[:5].any(axis=1).all()
+    assert [p.tolist() for p in together] == [sarima.fit(y).tolist() for y in paths]
