@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotecast.operators import forecasters
 from quotecast.operators.backtest import walk_forward_forecasts
 from quotecast.operators.boosted_trees import TreeParams
 from quotecast.operators.features import HORIZON
@@ -58,13 +59,16 @@ def blended_forecast(ranked: DataFrame, params: TreeParams = TreeParams(), horiz
         *[F.max(F.when(F.col("model") == m, F.col("forecast"))).alias(m) for m in MODELS])
     wide = wide.withColumns({"part": F.substring("series_id", 1, 1), "series_id": F.expr("substring(series_id, 3)")})
 
-    def group(pdf: pd.DataFrame) -> pd.DataFrame:
-        before, test = pdf[pdf["part"] == "w"], pdf[pdf["part"] == "t"].drop(columns="part")
-        weights = blend_weights(before[list(MODELS)].to_numpy(float) - before[["actual"]].to_numpy(float))
-        used = weights > 0
-        return test.assign(weights=[weights.tolist()] * len(test),
-                           blend=test[list(MODELS)].to_numpy(float)[:, used] @ weights[used])
+    @F.pandas_udf("array<double>")
+    def weigh(errors: pd.Series) -> pd.Series:
+        return pd.Series([blend_weights(np.stack(e)) for e in errors])
 
-    columns = ", ".join(f"{m} double" for m in MODELS)
-    return wide.groupBy("series_id").applyInPandas(
-        group, f"series_id string, step int, date date, actual double, {columns}, weights array<double>, blend double")
+    error = F.struct("step", F.array(*[F.col(m) - F.col("actual") for m in MODELS]).alias("errors"))
+    each = forecasters.spread_series(wide).groupBy("series_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("part") == "w", error))).alias("_before"),
+        F.collect_list(F.when(F.col("part") == "t", F.struct("step", "date", "actual", *MODELS))).alias("_test"))
+    weighed = each.withColumn("weights", weigh(F.transform("_before", lambda e: e["errors"])))
+    # a model without weight may have no finite forecast
+    blend = sum((F.when(F.col("weights")[i] > 0, F.col("weights")[i] * F.col(m)).otherwise(0.0) for i, m in enumerate(MODELS)), F.lit(0.0))
+    return weighed.select("series_id", "weights", F.inline("_test")).select(
+        "series_id", "step", "date", "actual", *MODELS, "weights", blend.alias("blend"))
