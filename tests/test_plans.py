@@ -2,7 +2,7 @@
 
 import os
 
-from quotecast.operators import history, marts, retention
+from quotecast.operators import history, marts, restatements, retention
 from quotecast.sources import tables
 
 
@@ -38,6 +38,12 @@ def test_monthly_mart_shuffles_the_history_once(spark, data_root):
     assert p.count("Exchange hashpartitioning") == 2
 
 
+def test_restatements_read_the_landed_quotes_once(spark, data_root):
+    p = plan(restatements.monthly_restatements(tables.read_table(spark, os.path.join(data_root, "sf0.001"), "raw_quotes")))
+    # both versions of the figures come from one history
+    assert p.count("FileScan parquet") == 1
+
+
 def test_anomaly_windows_share_one_shuffle(spark, data_root):
     p = plan(marts.anomalies(_recent(spark, data_root)))
     assert p.count("Exchange hashpartitioning") == 2
