@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotecast import schemas
 from quotecast.plans.common import out_dir, table
@@ -53,10 +52,9 @@ def land_raw_quotes(spark: SparkSession, root: str, codes: Sequence[str] = DEFAU
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType(list(schemas.LANDED.fields) + [T.StructField("provider", T.StringType())])
     if not tables.exists(spark, path):
         return spark.createDataFrame([], schemas.LANDED)
-    return tables.read_parquet(spark, path, schema).select(*[f.name for f in schemas.LANDED.fields])
+    return tables.read_many_partitions(spark, path, schemas.LANDED, "load_date")
 
 
 def landing_repair(spark: SparkSession, root: str, codes: Sequence[str] = DEFAULT_CODES, out: str | None = None) -> DataFrame:

@@ -27,8 +27,7 @@ def split_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_landing(rows: DataFrame, root: str) -> None:
     """Replace the landed provider days present in ``rows``; days without rows get no partition."""
-    tables.replace_partitions(rows, root, PARTITIONS, sort_by=["series_id", "date"], compression="gzip",
-                              spread=True)
+    tables.create_partitions(rows, root, PARTITIONS, sort_by=["series_id", "date"], compression="gzip")
 
 
 def land_raw_quotes(feed_payloads: DataFrame, landing_root: str, quarantine_root: str,
@@ -42,7 +41,7 @@ def land_raw_quotes(feed_payloads: DataFrame, landing_root: str, quarantine_root
     tables.overwrite(feed_xml.parse_fetches(feed_payloads, codes), parsed)
     rows, rejects = split_fetches(tables.read_parquet(spark, parsed))
     write_landing(rows, landing_root)
-    tables.replace_partitions(rejects, quarantine_root, ["load_date", "provider"], spread=True)
+    tables.create_partitions(rejects, quarantine_root, PARTITIONS)
 
 
 def never_landed(archived: DataFrame, landed: DataFrame) -> DataFrame:

@@ -217,3 +217,23 @@ def test_landing_matches_a_brute_force_choice_of_fetches(spark, data_root):
     got = landed.select("series_id", F.col("load_date").cast("string"), F.col("date").cast("string"),
                         "buy_price", "sell_price").collect()
     assert diff_rows(got, expected) == []
+
+
+def test_a_first_landing_starts_no_writer_per_provider_day_and_reads_back_whole(spark, scratch, monkeypatch):
+    # made-up providers whose names need escaping in a folder name, or lack one
+    names = ["p", "P", "a/b=c%", "п 1", "", None]
+    df = fetches(spark, [(i, p, day, f"{day} 05:00:00", 200, GOOD.encode())
+                         for i, (p, day) in enumerate((p, day) for p in names for day in ("2024-01-09", "2024-01-10"))])
+    rows = landing.land_rows(df)[0]
+    landing.write_landing(rows, f"{scratch}/again")
+    landing.write_landing(rows, f"{scratch}/again")  # replaced by Spark's writer
+    monkeypatch.setattr(tables, "replace_partitions", None)  # whose cost for each folder is many times that of its rows
+    landing.land_raw_quotes(df, f"{scratch}/raw", f"{scratch}/quarantine")
+    expected = [tuple(r) for r in rows.select("series_id", "load_date", "date", "buy_price", "sell_price").collect()]
+    assert len(expected) == 10
+    for path in (f"{scratch}/raw", f"{scratch}/again"):
+        assert diff_rows(ingest.read_landing(spark, path).collect(), expected) == []
+        stored = spark.read.parquet(path)
+        assert {r.provider for r in stored.select("provider").collect()} == {"p", "P", "a/b=c%", "п 1", None}
+    folders = [{os.path.relpath(f, f"{scratch}/{x}") for f in glob.glob(f"{scratch}/{x}/*/*")} for x in ("raw", "again")]
+    assert folders[0] == folders[1]
