@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotecast import schemas
 from quotecast.operators import catch_up, history, marts
-from quotecast.plans import ingest
+from quotecast.plans import ingest, streams
 from quotecast.plans.marts import read_monthly, rebuild_months, touched_months
 from quotecast.sources import landing, tables
 from quotecast.streaming import feed_ingest, history_stream, monthly_stream
@@ -110,3 +110,10 @@ def test_monthly_refresh_replaces_only_touched_months_and_empties_vanished_ones(
     shrunk = hist.where(F.trunc("date", "month") != F.lit(gone))
     rebuild_months(spark, shrunk, months, mart)
     assert read_monthly(spark, mart).where(F.col("month") == F.lit(gone)).count() == 0
+
+
+def test_streamed_first_landing_starts_no_writer_per_provider_day(spark, data_root, scratch, monkeypatch):
+    root = os.path.join(data_root, "odd")
+    expected = landing.land_rows(tables.read_table(spark, root, "feed_payloads"))[0].select(*schemas.LANDED.names).collect()
+    monkeypatch.setattr(tables, "replace_partitions", None)  # whose cost for each folder is many times that of its rows
+    assert diff_rows(streams.stream_feed_ingest(spark, root, out=scratch).collect(), expected) == []
