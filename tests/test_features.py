@@ -1,4 +1,5 @@
 import datetime as dt
+import itertools
 
 import numpy as np
 import pytest
@@ -144,3 +145,17 @@ def test_series_fitted_together_get_their_own_coefficients():
     together = sarima.fit_many(paths)
     assert together.shape == (6, 4) and not together[5].any() and together[:5].any(axis=1).all()
     assert [p.tolist() for p in together] == [sarima.fit(y).tolist() for y in paths]
+
+
+def test_sums_of_squares_of_all_combinations_equal_a_plain_recursion():
+    rng = np.random.default_rng(5)
+    ws = [rng.normal(size=n) for n in (40, 40, 23)]
+    values = rng.uniform(-0.9, 0.9, size=(4, 2, len(ws)))
+    found, _ = sarima._batch_residuals(ws, values)
+    for s, w in enumerate(ws):
+        for i, (a, sa, m, sm) in enumerate(itertools.product(*values[..., s])):
+            e = [0.0] * 8
+            for t in range(8, len(w)):
+                ar = w[t] - a * w[t - 1] - sa * w[t - 7] + a * sa * w[t - 8]
+                e.append(ar - m * e[t - 1] - sm * e[t - 7] - m * sm * e[t - 8])
+            assert found[i, s] == pytest.approx(sum(x * x for x in e))
