@@ -114,9 +114,10 @@ def leaves_by_run(model: GBTRegressionModel, runs: DataFrame) -> DataFrame:
     """Leaf rows for each of ``runs`` (``run_id``, ``scale``) served by one pooled model of prices divided by ``scale``.
 
     Cuts lie midway between training values, so whether a bound itself belongs to the lower or upper leaf makes no difference
-    to them.
+    to them. The runs are dealt out by a fixed number of tasks: they are few bytes, but each becomes a thousand rows or more.
     """
     spark = runs.sparkSession
+    runs = runs.repartition(spark.sparkContext.defaultParallelism * 4, "run_id")
     schema = "tree int, leaf int, " + ", ".join(f"{b} double" for b in BOUNDS) + ", value double"
     pooled = spark.createDataFrame(pooled_leaves(model), schema)
     packed = pooled.agg(F.collect_list(F.struct(*pooled.columns)).alias("leaves")).withColumn("pool", F.lit(1))
